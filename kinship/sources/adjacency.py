@@ -95,26 +95,32 @@ def load_friend_graph(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_adjacency_lines(lines: DataFrame) -> DataFrame:
-    """Lines that lose data under the strict reading, with the first reason.
+def with_rejection_reason(lines: DataFrame) -> DataFrame:
+    """Every line with ``reason``: why the strict reading loses data, or NULL.
 
     Reasons, in order: ``blank`` (nothing left after trimming), ``field_count``
     (not exactly two tab fields), ``bad_user`` (invalid user token) and
     ``bad_token`` (a non-empty friend token is invalid). Empty tokens from
-    doubled or trailing commas are not a loss.
+    doubled or trailing commas are not a loss. A per-line projection: no
+    shuffle, so it also runs unchanged on a stream.
     """
-    parsed = split_strict(lines)
-    bad_token = F.exists(
-        "tokens", lambda t: ~is_blank_token(t) & padded_id(t).isNull()
-    )
+    trimmed = java_trim(strip_bom(F.col("line")))
+    fields = F.split(trimmed, "\t", -1)
+    tokens = F.split(F.get(fields, 1), ",", -1)
+    bad_token = F.exists(tokens, lambda t: ~is_blank_token(t) & padded_id(t).isNull())
     reason = (
-        F.when(F.col("trimmed") == "", F.lit("blank"))
-        .when(F.col("n_fields") != 2, F.lit("field_count"))
-        .when(F.col("user_id").isNull(), F.lit("bad_user"))
+        F.when(trimmed == "", F.lit("blank"))
+        .when(F.size(fields) != 2, F.lit("field_count"))
+        .when(padded_id(F.get(fields, 0)).isNull(), F.lit("bad_user"))
         .when(bad_token, F.lit("bad_token"))
     )
-    return parsed.select("line_id", "source_file", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
+    return lines.withColumn("reason", reason)
+
+
+def rejected_adjacency_lines(lines: DataFrame) -> DataFrame:
+    """Lines that lose data under the strict reading: ``line_id, source_file, reason``."""
+    return with_rejection_reason(lines).filter(F.col("reason").isNotNull()).select(
+        "line_id", "source_file", "reason"
     )
 
 

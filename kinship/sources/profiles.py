@@ -73,19 +73,25 @@ def load_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_profile_lines(lines: DataFrame) -> DataFrame:
-    """Profile lines that cannot give a complete profile, with the first reason.
+def with_rejection_reason(lines: DataFrame) -> DataFrame:
+    """Every profile line with ``reason`` it cannot give a full profile, or NULL.
 
     Reasons, in order: ``bad_id`` (no valid id: headers and blanks included),
     ``short`` (fewer than 10 comma fields) and ``bad_birth_date`` (no date
-    under the lenient reader). An extra eleventh field is no reason.
+    under the lenient reader). An extra eleventh field is no reason. A
+    per-line projection, usable on a stream as well.
     """
-    parsed = split_profiles(lines)
+    fields = F.split(F.col("line"), ",", -1)
     reason = (
-        F.when(F.col("user_id").isNull(), F.lit("bad_id"))
-        .when(F.col("n_fields") < PROFILE_FIELDS, F.lit("short"))
-        .when(F.col("dob").isNull(), F.lit("bad_birth_date"))
+        F.when(padded_id(F.get(fields, ID)).isNull(), F.lit("bad_id"))
+        .when(F.size(fields) < PROFILE_FIELDS, F.lit("short"))
+        .when(lenient_date(F.get(fields, DOB)).isNull(), F.lit("bad_birth_date"))
     )
-    return parsed.select("line_id", "source_file", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
+    return lines.withColumn("reason", reason)
+
+
+def rejected_profile_lines(lines: DataFrame) -> DataFrame:
+    """Profile lines that cannot give a complete profile: ``line_id, source_file, reason``."""
+    return with_rejection_reason(lines).filter(F.col("reason").isNotNull()).select(
+        "line_id", "source_file", "reason"
     )
