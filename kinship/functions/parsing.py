@@ -46,7 +46,8 @@ def padded_id(col: Column) -> Column:
 
     Leading zeros are allowed and read as decimal, so ``0042`` is 42.
     """
-    return F.when(col.rlike(PADDED_ID), F.regexp_extract(col, PADDED_ID, 1).cast("bigint"))
+    digits = F.regexp_extract(col, PADDED_ID, 1)  # '' when the token does not match
+    return F.when(digits != "", digits.cast("bigint"))
 
 
 def strict_id(col: Column) -> Column:

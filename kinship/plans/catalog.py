@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinship.operators import audit, graph, people, ranking, social, traversal
 from kinship.plans import reports, resume
-from kinship.session import shared_folder
+from kinship.session import shared_folder, stage
 from kinship.sources import adjacency, landing, profiles, saved
 
 AS_OF = reports.AS_OF
@@ -34,7 +34,7 @@ def _prof(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
-    return adjacency.friend_edges(_adj(spark, base))
+    return stage(adjacency.friend_edges(_adj(spark, base)))
 
 
 def _profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -167,7 +167,7 @@ def shared_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def pair_friend_lists(spark: SparkSession, base: str) -> DataFrame:
     adj = _adj(spark, base)
-    edges = adjacency.friend_edges(adj)
+    edges = stage(adjacency.friend_edges(adj))
     return graph.pair_friend_lists(adjacency.load_friend_graph(adj), graph.two_way_friendships(edges))
 
 
@@ -181,7 +181,7 @@ def sort_by_pair_key(spark: SparkSession, base: str) -> DataFrame:
 
 def user_degrees(spark: SparkSession, base: str) -> DataFrame:
     adj = _adj(spark, base)
-    return graph.user_degrees(adjacency.friend_edges(adj), adjacency.listing_users(adj))
+    return graph.user_degrees(stage(adjacency.friend_edges(adj)), adjacency.listing_users(adj))
 
 
 def degree_distribution(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,9 @@
 * ``lowest_avg_friend_age`` - the ``k`` users whose friends are youngest on
   average, listed highest average first, with their addresses.
 
-Each function is a lazy DataFrame plan; nothing is collected. Text layouts
+Each function returns a DataFrame; nothing is collected to the driver. The
+parsed friend edges, which several branches of a report read, are staged
+once in the shared checkpoint folder so the raw text is parsed only once. Text layouts
 for the output files are in ``line_layouts``.
 """
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions.parsing import id_list_text
 from kinship.operators import graph, people, ranking
+from kinship.session import stage
 from kinship.sources import adjacency, profiles
 
 AS_OF = "2023-02-28"
@@ -26,7 +29,7 @@ A, B = "user_a", "user_b"
 
 def mutual_friends(adjacency_lines: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_friends``: shared ids ascending, joined by ','."""
-    edges = adjacency.friend_edges(adjacency_lines)
+    edges = stage(adjacency.friend_edges(adjacency_lines))
     lists = graph.mutual_friend_lists(edges)
     return lists.select(A, B, id_list_text(F.col("mutual")).alias("mutual_friends"))
 
@@ -38,7 +41,7 @@ def top_mutual_pairs(adjacency_lines: DataFrame, k: int = 10) -> DataFrame:
     only the ``k`` winning pairs get their id lists, through a semi-join on a
     frame of at most ``k`` rows.
     """
-    edges = adjacency.friend_edges(adjacency_lines)
+    edges = stage(adjacency.friend_edges(adjacency_lines))
     shared = graph.shared_candidates(edges)
     best = ranking.top_k(graph.mutual_counts(shared), "mutual_count", k, [A, B])
     ids = graph.collect_ids(shared.join(F.broadcast(best.select(A, B)), [A, B], "left_semi"), "mutual_id", "mutual")
@@ -59,7 +62,7 @@ def mutual_friend_details(adjacency_lines: DataFrame, profile_lines: DataFrame)
     found first and labels looked up afterwards, so only shared friends carry
     a label through the shuffle.
     """
-    edges = adjacency.friend_edges(adjacency_lines)
+    edges = stage(adjacency.friend_edges(adjacency_lines))
     summary = graph.pair_summary(edges)
     friends = summary.filter("two_way").select(A, B, "deg_a", "deg_b")
     shared = graph.shared_neighbours(friends, edges)

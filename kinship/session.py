@@ -45,3 +45,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_subfolder(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df):
+    """Materialise ``df`` once in the shared folder and cut its lineage.
+
+    For a parsed table that several branches of one job read: the text is
+    parsed once, the branches read the stored rows, and a lost executor does
+    not send the job back to the raw text. Uses a reliable checkpoint,
+    never an executor-local one.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
