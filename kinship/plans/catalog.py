@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import audit, graph, people, ranking, social, traversal
-from kinship.plans import reports, resume
-from kinship.session import shared_folder, stage
+from kinship.operators import audit, discovery, estimate, graph, people, ranking, social, traversal
+from kinship.plans import batch, reports, resume
+from kinship.session import new_subfolder, shared_folder, stage
 from kinship.sources import adjacency, landing, profiles, saved
 
 AS_OF = reports.AS_OF
@@ -290,3 +290,56 @@ def avg_friend_age_by_state(spark: SparkSession, base: str, as_of: str = AS_OF)
 
 def friend_age_gaps(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     return social.friend_age_gaps(two_way_friendships(spark, base), _ages(spark, base, as_of))
+
+
+# -- the four reports written as text ----------------------------------------
+
+
+def report_batch(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Run the four reports into a new output root under the shared folder."""
+    return batch.run_reports(
+        spark,
+        landing.table_path(base, landing.ADJACENCY),
+        landing.table_path(base, landing.PROFILES),
+        new_subfolder(spark, "reports"),
+        as_of,
+    )
+
+
+# -- estimates ------------------------------------------------------------------
+
+
+def approx_triangle_count(spark: SparkSession, base: str) -> DataFrame:
+    return estimate.approx_triangle_count(_edges(spark, base))
+
+
+def approx_friends_of_friends(spark: SparkSession, base: str) -> DataFrame:
+    return estimate.approx_friends_of_friends(two_way_friendships(spark, base))
+
+
+def approx_median_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    return estimate.approx_median_friend_age(friend_ages(spark, base, as_of))
+
+
+def approx_top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return estimate.approx_top_mutual_pairs(_edges(spark, base), k)
+
+
+# -- discovery ------------------------------------------------------------------
+
+
+def similar_friend_sets(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.similar_friend_sets(_edges(spark, base))
+
+
+def link_prediction(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.link_scores(_edges(spark, base))
+
+
+def age_imputation(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Ages predicted for users without a birth date; ids ending in 0 are held out."""
+    adj = _adj(spark, base)
+    edges = stage(adjacency.friend_edges(adj))
+    nodes = graph.user_degrees(edges, adjacency.listing_users(adj)).select("user_id")
+    labels = _ages(spark, base, as_of)
+    return discovery.impute_ages(graph.two_way_friendships(edges), labels, nodes, F.col("user_id") % 10 == 0)
