@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import audit, discovery, estimate, graph, people, ranking, social, traversal
+from kinship.operators import audit, discovery, estimate, graph, people, ranking, recommend, social, traversal
 from kinship.plans import batch, reports, resume
 from kinship.session import new_subfolder, shared_folder, stage
 from kinship.sources import adjacency, landing, profiles, saved
@@ -343,3 +343,9 @@ def age_imputation(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFr
     nodes = graph.user_degrees(edges, adjacency.listing_users(adj)).select("user_id")
     labels = _ages(spark, base, as_of)
     return discovery.impute_ages(graph.two_way_friendships(edges), labels, nodes, F.col("user_id") % 10 == 0)
+
+
+def friend_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top ``k`` people each user does not list yet, by two-way friends in common."""
+    adj = _adj(spark, base)
+    return recommend.friend_recommendations(stage(adjacency.friend_edges(adj)), adjacency.listing_users(adj), k)

@@ -139,3 +139,25 @@ def test_plans_use_no_python_or_cartesian(spark, case):
         assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
     plan = reports.top_mutual_pairs(lines)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def brute_recommendations(friends, t, k=10):
+    out = {}
+    for u in friends:
+        cands = {c for x in t.get(u, ()) for c in t.get(x, ())} - friends[u] - {u}
+        ranked = sorted(((len(t[u] & t[c]), c) for c in cands), key=lambda p: (-p[0], p[1]))[:k]
+        if ranked:
+            out[u] = [(c, n) for n, c in ranked]
+    return out
+
+
+@pytest.mark.parametrize("theta", [None, 3, 8])
+def test_friend_recommendations(spark, case, theta):
+    from kinship.operators.recommend import friend_recommendations
+
+    lines, friends, edges, (_, _, t, _) = case
+    users = adjacency.listing_users(make_lines(spark, lines))
+    got = {}
+    for r in friend_recommendations(edges, users, k=10, theta=theta).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r.candidate_id, r.common_count))
+    assert got == brute_recommendations(friends, t)
