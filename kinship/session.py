@@ -48,12 +48,14 @@ def new_subfolder(spark: SparkSession, name: str) -> str:
 
 
 def stage(df):
-    """Materialise ``df`` once in the shared folder and cut its lineage.
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     For a parsed table that several branches of one job read: the text is
-    parsed once, the branches read the stored rows, and a lost executor does
-    not send the job back to the raw text. Uses a reliable checkpoint,
-    never an executor-local one.
+    parsed once, the branches read compact columnar rows (with real size
+    statistics for the planner), and a lost executor does not send the job
+    back to the raw text.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_subfolder(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
