@@ -27,6 +27,12 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(spark: SparkSession) -> None:
+    """Apply ``RECOMMENDED_CONF`` to the session's SQL settings."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new private one in local mode."""
     sc = spark.sparkContext

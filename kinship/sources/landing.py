@@ -23,17 +23,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one landing table from ``base``."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one landing table from ``base``.
+
+    With ``spread``, a table stored in fewer files than the cluster has
+    cores (which would be parsed by a few tasks only) is spread round-robin
+    over the default parallelism first. Large landings already span many
+    partitions and are read as they are.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_adjacency_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, ADJACENCY)
+    """Friend-list lines; spread when small, as their parse is regex-heavy."""
+    return read_table(spark, base, ADJACENCY, spread=True)
 
 
 def read_profile_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, PROFILES)
+    """Profile lines; spread when small, as their parse is regex-heavy."""
+    return read_table(spark, base, PROFILES, spread=True)
 
 
 def committed_lines(lines: DataFrame) -> DataFrame:
