@@ -1,8 +1,8 @@
 """Iterative graph traversal: connected components and hop distances.
 
 Both are loops of joins and aggregations over the two-way friendship edges,
-driven by one small count per round. Lineage is cut every round with a
-reliable ``checkpoint()`` into the cluster's shared checkpoint folder
+driven by one small emptiness check per round. Lineage is cut every round
+by writing the round's table into the cluster's shared folder
 (``spark.checkpoint.dir``), so a lost executor costs one round, not the
 whole history, and plans stay small.
 """
@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinship.session import stage
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared folder and drop its lineage."""
+    return stage(df)
 
 
 def connected_components(nodes: DataFrame, directed: DataFrame, max_rounds: int = 10_000) -> DataFrame:
