@@ -129,11 +129,6 @@ def friendship_support(edges: DataFrame) -> DataFrame:
     )
 
 
-def adjacency_arrays(edges: DataFrame) -> DataFrame:
-    """``user_id, friends``: ascending friend array per user with any edge."""
-    return edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
-
-
 def pair_friend_lists(friend_graph: DataFrame, friendships: DataFrame) -> DataFrame:
     """Each friendship with both ends' full friend lists side by side.
 
