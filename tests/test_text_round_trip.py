@@ -31,3 +31,23 @@ def test_round_trip(spark, scratch_dir):
     )
     # "6\t" (an empty list), "4\t5,6,x" (a bad token) and a blank line
     assert adjacency.rejected_adjacency_lines(adj_back).count() == 3
+
+
+def test_saved_results_and_report_text(spark, scratch_dir):
+    from kinship.sources.text import read_results, write_results
+
+    # Made-up saved output: a committed part file and a cut-off attempt file.
+    done = os.path.join(scratch_dir, "saved", "part-r-00000")
+    left = os.path.join(scratch_dir, "saved", "_temporary", "0", "part-r-00000")
+    os.makedirs(os.path.dirname(left))
+    with open(done, "w", encoding="utf-8") as handle:
+        handle.write("1,2\t2\t5,7\n3,4\t1\t9\n")
+    with open(left, "w", encoding="utf-8") as handle:
+        handle.write("5,6\t3\t1,2")
+    rows = _rows(read_results(spark, os.path.join(scratch_dir, "saved"), "pair_counts").drop("line_id"))
+    assert rows == [(1, 2, 2, (5, 7)), (3, 4, 1, (9,))]
+    adj = make_lines(spark, SMALL_ADJACENCY)
+    out = os.path.join(scratch_dir, "q1")
+    write_results(reports.mutual_friends(adj), out, "mutual_friends")
+    back = read_lines(spark, out)
+    assert sorted(r.line for r in back.collect())[:2] == ["0,1\t2,3", "0,10\t2"]
