@@ -49,18 +49,22 @@ def _ages(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
 
 
 def mutual_friends(spark: SparkSession, base: str) -> DataFrame:
+    """For every two-way friendship, the friends both users list (pairs sharing none left out)."""
     return reports.mutual_friends(_adj(spark, base))
 
 
 def top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` two-way friendships with the most shared friends, with counts and ids."""
     return reports.top_mutual_pairs(_adj(spark, base), k)
 
 
 def mutual_friend_details(spark: SparkSession, base: str) -> DataFrame:
+    """Names and cities of the shared friends of every listed pair (``[]`` when none)."""
     return reports.mutual_friend_details(_adj(spark, base), _prof(spark, base))
 
 
 def lowest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k: int = 15) -> DataFrame:
+    """The ``k`` users whose friends are youngest on average, highest average first."""
     return reports.lowest_avg_friend_age(_adj(spark, base), _prof(spark, base), as_of, k)
 
 
@@ -68,32 +72,39 @@ def lowest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k:
 
 
 def top_pairs_resume(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top pairs from the pair counts a stopped run saved (committed files only)."""
     return resume.top_pairs_resume(landing.read_table(spark, base, landing.SAVED_PAIR_COUNTS), k)
 
 
 def lowest_avg_age_resume(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
+    """Lowest mean friend ages from the per-friend ages a stopped run saved."""
     return resume.lowest_avg_age_resume(
         landing.read_table(spark, base, landing.SAVED_FRIEND_AGES), _prof(spark, base), k
     )
 
 
 def read_saved_pair_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of the committed saved pair-count lines."""
     return saved.read_saved_pair_counts(landing.read_table(spark, base, landing.SAVED_PAIR_COUNTS))
 
 
 def read_saved_friend_ages(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of the committed saved friend-age lines (age NULL when unreadable)."""
     return saved.read_saved_friend_ages(landing.read_table(spark, base, landing.SAVED_FRIEND_AGES))
 
 
 def saved_avg_friend_age(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's mean friend age as the stopped run's saved output gives it."""
     return resume.saved_avg_friend_age(landing.read_table(spark, base, landing.SAVED_FRIEND_AGES))
 
 
 def avg_age_change(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """How each user's mean friend age moved between the saved run and now."""
     return resume.avg_age_change(saved_avg_friend_age(spark, base), avg_friend_age(spark, base, as_of))
 
 
 def audit_saved_results(spark: SparkSession, base: str) -> DataFrame:
+    """Problem lines of the saved output: leftovers, broken lines, count mismatches, repeats."""
     return audit.audit_saved_results(
         landing.read_table(spark, base, landing.SAVED_PAIR_COUNTS),
         landing.read_table(spark, base, landing.SAVED_FRIEND_AGES),
@@ -104,36 +115,44 @@ def audit_saved_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_friend_graph(spark: SparkSession, base: str) -> DataFrame:
+    """One pooled, cleaned, ascending friend list per user (the friend-list table)."""
     return adjacency.load_friend_graph(_adj(spark, base))
 
 
 def load_friend_graph_loose(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listing in the average-age job's loose reading of the lines."""
     return adjacency.loose_listings(_adj(spark, base))
 
 
 def load_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One typed profile per user id, the smallest line winning among duplicates."""
     return _profiles(spark, base)
 
 
 def rejected_adjacency_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Friend-list lines that lose data under the strict reading, with a reason."""
     return adjacency.rejected_adjacency_lines(_adj(spark, base))
 
 
 def rejected_profile_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Profile lines that cannot give a complete profile, with a reason."""
     return profiles.rejected_profile_lines(_prof(spark, base))
 
 
 def file_arrival_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed file: first arrival, line count and usable lines."""
     adj = social.file_arrival_summary(adjacency.with_rejection_reason(_adj(spark, base)), "adjacency")
     prof = social.file_arrival_summary(profiles.with_rejection_reason(_prof(spark, base)), "profiles")
     return adj.unionByName(prof)
 
 
 def audit_graph(spark: SparkSession, base: str) -> DataFrame:
+    """One-way friendships, repeated listings and self-listings in the friend lists."""
     return audit.audit_graph(adjacency.friend_listings(_adj(spark, base)))
 
 
 def audit_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Graph ids without a profile, ids with several profile lines and unreadable birth dates."""
     adj = _adj(spark, base)
     ids = adjacency.listing_users(adj).unionByName(
         adjacency.friend_edges(adj).select(F.col("friend_id").alias("user_id"))
@@ -146,70 +165,86 @@ def audit_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def friend_listings(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listed friend token of the kept lines, repeats included."""
     return adjacency.friend_listings(_adj(spark, base))
 
 
 def canonical_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct unordered pairs joined by at least one listing."""
     return graph.canonical_pairs(adjacency.friend_listings(_adj(spark, base)))
 
 
 def invert_edges(spark: SparkSession, base: str) -> DataFrame:
+    """For each listed user, who lists them and how often (loose reading)."""
     return graph.invert_edges(adjacency.loose_listings(_adj(spark, base)))
 
 
 def two_way_friendships(spark: SparkSession, base: str) -> DataFrame:
+    """The friendship table: pairs in which each user lists the other."""
     return graph.two_way_friendships(_edges(spark, base))
 
 
 def shared_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Shared friends of every friendship in long form: one row per pair and friend."""
     return graph.shared_candidates(_edges(spark, base))
 
 
 def pair_friend_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Every friendship with both users' full friend lists side by side."""
     adj = _adj(spark, base)
     edges = stage(adjacency.friend_edges(adj))
     return graph.pair_friend_lists(adjacency.load_friend_graph(adj), graph.two_way_friendships(edges))
 
 
 def friendship_support(spark: SparkSession, base: str) -> DataFrame:
+    """Shared-friend count of every friendship, zero included."""
     return graph.friendship_support(_edges(spark, base))
 
 
 def sort_by_pair_key(spark: SparkSession, base: str) -> DataFrame:
+    """The mutual-friends lines numbered in the text order of their pair key."""
     return ranking.sort_by_pair_key(mutual_friends(spark, base), "mutual_friends")
 
 
 def user_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: friends listed, times listed, two-way friends and one-way listings."""
     adj = _adj(spark, base)
     return graph.user_degrees(stage(adjacency.friend_edges(adj)), adjacency.listing_users(adj))
 
 
 def degree_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """How many users have each number of two-way friends."""
     return graph.degree_distribution(user_degrees(spark, base))
 
 
 def most_listed_users(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` users whom the most others list as a friend."""
     top = ranking.top_k(user_degrees(spark, base), "listed_by", k, ["user_id"])
     return top.select(F.col("position").cast("int"), "user_id", "listed_by", "two_way")
 
 
 def triangle_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of triangles of two-way friendships."""
     return graph.triangle_count(_edges(spark, base))
 
 
 def triangles_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Triangles of two-way friendships each user belongs to."""
     return graph.triangles_per_user(_edges(spark, base))
 
 
 def local_clustering(spark: SparkSession, base: str) -> DataFrame:
+    """Share of pairs of a user's friends who are friends themselves."""
     return graph.local_clustering(user_degrees(spark, base), triangles_per_user(spark, base))
 
 
 def mutual_count_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """How many friendships share each number of friends."""
     return graph.mutual_count_histogram(friendship_support(spark, base))
 
 
 def connected_components(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's group of users linked by chains of friendships (smallest id labels it)."""
     shared_folder(spark)
     edges = _edges(spark, base)
     nodes = user_degrees(spark, base).select("user_id")
@@ -218,6 +253,7 @@ def connected_components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def friend_hops_from_user(spark: SparkSession, base: str, source: int = DEFAULT_USER) -> DataFrame:
+    """Fewest friendships from ``source`` to every user reachable from them."""
     shared_folder(spark)
     directed = graph.both_directions(graph.two_way_friendships(_edges(spark, base)))
     return traversal.hops_from(source, directed)
@@ -227,44 +263,54 @@ def friend_hops_from_user(spark: SparkSession, base: str, source: int = DEFAULT_
 
 
 def profile_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Display label ``name: city`` for every profile."""
     return people.profile_labels(_profiles(spark, base))
 
 
 def profile_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Postal address ``street, city, state`` for every profile."""
     return people.profile_addresses(_profiles(spark, base))
 
 
 def clean_birth_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Lenient birth date of every profile line with a valid id."""
     return profiles.clean_birth_dates(_prof(spark, base))
 
 
 def user_ages(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Completed years of age on ``as_of`` of every user with a birth date."""
     return _ages(spark, base, as_of)
 
 
 def mutual_friend_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Shared friends of every friendship with their profile labels."""
     shared = graph.shared_candidates(_edges(spark, base))
     return people.lookup_labels(shared, _profiles(spark, base), "mutual_id").select(A, B, "mutual_id", "label")
 
 
 def mutual_friends_of_user(spark: SparkSession, base: str, user: int = DEFAULT_USER) -> DataFrame:
+    """For one ``user``: each friend they share friends with, and those friends' labels."""
     return social.mutual_friends_of_user(mutual_friend_labels(spark, base), user)
 
 
 def friend_ages(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Every loose listing whose friend has an age, with that age."""
     return people.friend_ages(adjacency.loose_listings(_adj(spark, base)), _ages(spark, base, as_of))
 
 
 def avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Each user's truncated mean age of the friends they list."""
     return reports.avg_friend_age(_adj(spark, base), _prof(spark, base), as_of)
 
 
 def avg_friend_age_with_address(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Each user's mean friend age with their address, unranked."""
     means = avg_friend_age(spark, base, as_of)
     return people.attach_addresses(means, _profiles(spark, base)).select("user_id", "address", "avg_age")
 
 
 def highest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k: int = 15) -> DataFrame:
+    """The ``k`` users whose friends are oldest on average, oldest first."""
     means = avg_friend_age(spark, base, as_of)
     top = ranking.top_k(means, "avg_age", k, ["user_id"])
     return people.attach_addresses(F.broadcast(top), _profiles(spark, base)).select(
@@ -273,22 +319,27 @@ def highest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k
 
 
 def tagged_user_records(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Listings keyed by friend and ages keyed by user, tagged by origin."""
     return people.tagged_user_records(adjacency.loose_listings(_adj(spark, base)), _ages(spark, base, as_of))
 
 
 def same_city_friend_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each user's two-way friends who live in the same city."""
     return social.same_city_friend_share(two_way_friendships(spark, base), _profiles(spark, base))
 
 
 def friendships_between_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Two-way friendships between every pair of (normalised) cities."""
     return social.friendships_between_cities(two_way_friendships(spark, base), _profiles(spark, base))
 
 
 def avg_friend_age_by_state(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Per state: users with a mean friend age and the mean of those means."""
     return social.avg_friend_age_by_state(avg_friend_age(spark, base, as_of), _profiles(spark, base))
 
 
 def friend_age_gaps(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Two-way friendships per age difference between the friends."""
     return social.friend_age_gaps(two_way_friendships(spark, base), _ages(spark, base, as_of))
 
 
@@ -310,18 +361,22 @@ def report_batch(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFram
 
 
 def approx_triangle_count(spark: SparkSession, base: str) -> DataFrame:
+    """Triangle count from a hash sample of friendships (exact on small graphs)."""
     return estimate.approx_triangle_count(_edges(spark, base))
 
 
 def approx_friends_of_friends(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of people within two friendships of each user."""
     return estimate.approx_friends_of_friends(two_way_friendships(spark, base))
 
 
 def approx_median_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate median age of the friends each user lists."""
     return estimate.approx_median_friend_age(friend_ages(spark, base, as_of))
 
 
 def approx_top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Ten friendships with (close to) the most shared friends, counts exact."""
     return estimate.approx_top_mutual_pairs(_edges(spark, base), k)
 
 
@@ -329,10 +384,12 @@ def approx_top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> Data
 
 
 def similar_friend_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of users whose friend lists overlap strongly (Jaccard >= 0.5)."""
     return discovery.similar_friend_sets(_edges(spark, base))
 
 
 def link_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of pending one-way listings: how likely each is to become a friendship."""
     return discovery.link_scores(_edges(spark, base))
 
 
