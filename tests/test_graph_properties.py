@@ -11,7 +11,7 @@ import random
 from collections import deque
 
 import pytest
-from conftest import make_lines
+from tests.inputs import make_lines
 
 from kinship.operators import estimate, graph, ranking, traversal
 from kinship.plans import reports

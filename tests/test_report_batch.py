@@ -7,7 +7,7 @@ import glob
 import os
 
 import pytest
-from conftest import SMALL_ADJACENCY, SMALL_PROFILES, make_lines
+from tests.inputs import SMALL_ADJACENCY, SMALL_PROFILES, make_lines
 
 from kinship.plans import batch
 

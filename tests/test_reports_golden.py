@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import SMALL_ADJACENCY, SMALL_PROFILES, make_lines, ring_inputs
+from tests.inputs import SMALL_ADJACENCY, SMALL_PROFILES, make_lines, ring_inputs
 
 from kinship.plans import reports
 

@@ -3,8 +3,8 @@ partitions are split and the results do not change."""
 
 from __future__ import annotations
 
-from conftest import make_lines
-from test_graph_properties import brute, random_lines
+from tests.inputs import make_lines
+from tests.test_graph_properties import brute, random_lines
 
 from kinship.plans import reports
 

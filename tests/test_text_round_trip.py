@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import SMALL_ADJACENCY, SMALL_PROFILES, make_lines
+from tests.inputs import SMALL_ADJACENCY, SMALL_PROFILES, make_lines
 
 from kinship.plans import reports
 from kinship.sources import adjacency, profiles
