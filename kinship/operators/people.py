@@ -83,3 +83,16 @@ def normalised_city(col: str = "city"):
     """City compared without outer white space and with Unicode case folded."""
     c = F.lower(F.trim(F.col(col), F.lit(" \t\n\r\x0b\f")))
     return F.when(c != "", c)
+
+
+def with_addresses_of_top(chosen: DataFrame, profile_lines: DataFrame, parse) -> DataFrame:
+    """Attach addresses to a top-k frame, parsing only those users' profiles.
+
+    ``chosen`` is bounded by its k (a ranking's limit), so its rows are
+    brought to the driver once; the profile lines are then narrowed to those
+    ids before the per-id choice, and the ranking is not computed twice.
+    ``parse`` is the profile loader taking ``(lines, only=...)``.
+    """
+    spark = chosen.sparkSession
+    top = spark.createDataFrame(chosen.collect(), chosen.schema)
+    return attach_addresses(F.broadcast(top), parse(profile_lines, only=top))

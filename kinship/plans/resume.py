@@ -62,7 +62,7 @@ def saved_avg_friend_age(age_lines: DataFrame) -> DataFrame:
 def lowest_avg_age_resume(age_lines: DataFrame, profile_lines: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` lowest saved mean friend ages, highest first, with addresses."""
     chosen = ranking.bottom_k_reversed(saved_avg_friend_age(age_lines), "avg_age", k, ["user_id"])
-    return people.attach_addresses(F.broadcast(chosen), profiles.load_profiles(profile_lines)).select(
+    return people.with_addresses_of_top(chosen, profile_lines, profiles.load_profiles).select(
         F.col("position").cast("int"), "user_id", "address", F.col("avg_age").cast("bigint")
     )
 

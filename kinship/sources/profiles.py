@@ -51,14 +51,19 @@ def clean_birth_dates(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_profiles(lines: DataFrame) -> DataFrame:
+def load_profiles(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One typed profile per user id.
 
     Among several lines of an id, the kept one has the smallest
     ``(name, street, city, state, dob_text)`` by code point, NULL first, so
-    the choice never depends on file order or arrival time.
+    the choice never depends on file order or arrival time. ``only``
+    (a small frame of ``user_id``) restricts the result to those ids before
+    any line is grouped; all lines of those ids are kept, so the choice is
+    the same.
     """
     parsed = split_profiles(lines).filter(F.col("user_id").isNotNull())
+    if only is not None:
+        parsed = parsed.join(F.broadcast(only.select("user_id")), "user_id", "left_semi")
     chosen = parsed.groupBy("user_id").agg(
         F.min(F.struct("name", "street", "city", "state", "dob_text")).alias("p")
     )
