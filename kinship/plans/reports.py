@@ -38,13 +38,16 @@ def top_mutual_pairs(adjacency_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` friendships with the most shared friends.
 
     Counts are aggregated per pair first (partial aggregation, no lists);
-    only the ``k`` winning pairs get their id lists, through a semi-join on a
-    frame of at most ``k`` rows.
+    the shared-friend search then runs again for the ``k`` winning pairs
+    only (a semi-join on a frame of at most ``k`` rows) to list their ids.
     """
     edges = stage(adjacency.friend_edges(adjacency_lines))
-    shared = graph.shared_candidates(edges)
-    best = ranking.top_k(graph.mutual_counts(shared), "mutual_count", k, [A, B])
-    ids = graph.collect_ids(shared.join(F.broadcast(best.select(A, B)), [A, B], "left_semi"), "mutual_id", "mutual")
+    friends = graph.two_way_with_degrees(edges)
+    counts = graph.mutual_counts(graph.shared_neighbours(friends, edges))
+    best = ranking.top_k(counts, "mutual_count", k, [A, B])
+    # Shared ids are listed again for the k winning pairs only.
+    winners = friends.join(F.broadcast(best.select(A, B)), [A, B], "left_semi")
+    ids = graph.collect_ids(graph.shared_neighbours(winners, edges), "mutual_id", "mutual")
     return best.join(ids, [A, B]).select(
         F.col("position").cast("int"),
         A,
