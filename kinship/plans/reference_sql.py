@@ -257,6 +257,135 @@ UNION ALL SELECT 'repeated', user_id, friend_id FROM counted WHERE n >= 2
 UNION ALL SELECT 'self_loop', user_id, friend_id FROM counted WHERE user_id = friend_id
 """
 
+# Two-way friends in both directions, for per-user measures.
+_TWO_WAY = """
+tw AS (SELECT user_a AS user_id, user_b AS friend_id FROM friends
+       UNION ALL SELECT user_b, user_a FROM friends)
+"""
+
+# Normalised cities: outer white space removed, lower case, empty as NULL.
+_CITIES = r"""
+cities AS (
+  SELECT user_id, city_n AS city FROM (
+    SELECT user_id, lower(regexp_replace(city, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g')) AS city_n
+    FROM profiles) WHERE city_n <> '')
+"""
+
+FRIEND_LISTINGS_SQL = _with(_GRAPH) + """
+SELECT user_id, friend_id FROM listings
+"""
+
+CANONICAL_PAIRS_SQL = _with(_GRAPH) + """
+SELECT DISTINCT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b
+FROM listings WHERE user_id <> friend_id
+"""
+
+INVERT_EDGES_SQL = _with(_PROFILES, _LOOSE) + """
+SELECT friend_id, list_sort(list(DISTINCT user_id)) AS listed_by, count(*) AS listings
+FROM loose GROUP BY friend_id
+"""
+
+SHARED_CANDIDATES_SQL = _with(_GRAPH) + """
+SELECT user_a, user_b, mutual_id FROM common
+"""
+
+PROFILE_LABELS_SQL = _with(_PROFILES) + """
+SELECT user_id, coalesce(name, '') || ': ' || coalesce(city, '') AS label FROM profiles
+"""
+
+PROFILE_ADDRESSES_SQL = _with(_PROFILES) + """
+SELECT user_id, coalesce(street, '') || ', ' || coalesce(city, '') || ', ' || coalesce(state, '') AS address
+FROM profiles
+"""
+
+USER_AGES_SQL = _with(_PROFILES) + """
+SELECT user_id, age FROM ages
+"""
+
+FRIEND_AGES_SQL = _with(_PROFILES, _LOOSE) + """
+SELECT l.user_id, l.friend_id, a.age FROM loose l JOIN ages a ON a.user_id = l.friend_id
+"""
+
+DEGREE_DISTRIBUTION_SQL = (
+    "SELECT two_way AS degree, CAST(count(*) AS BIGINT) AS users FROM (\n"
+    + USER_DEGREES_SQL
+    + ") d GROUP BY two_way\n"
+)
+
+TRIANGLES_PER_USER_SQL = _with(_GRAPH, _TWO_WAY) + """
+, tri AS (
+  SELECT x.user_a AS a, x.user_b AS b, y.user_b AS c
+  FROM friends x JOIN friends y ON y.user_a = x.user_b
+  JOIN friends z ON z.user_a = x.user_a AND z.user_b = y.user_b),
+per AS (SELECT a AS user_id FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT c FROM tri)
+SELECT u.user_id, CAST(count(p.user_id) AS BIGINT) AS triangles
+FROM (SELECT DISTINCT user_id FROM tw) u LEFT JOIN per p ON p.user_id = u.user_id
+GROUP BY u.user_id
+"""
+
+MUTUAL_COUNT_HISTOGRAM_SQL = _with(_GRAPH) + """
+, support AS (
+  SELECT f.user_a, f.user_b, count(c.mutual_id) AS n
+  FROM friends f LEFT JOIN common c ON c.user_a = f.user_a AND c.user_b = f.user_b
+  GROUP BY f.user_a, f.user_b)
+SELECT CAST(n AS BIGINT) AS mutual_count, CAST(count(*) AS BIGINT) AS friendships FROM support GROUP BY n
+"""
+
+SAME_CITY_FRIEND_SHARE_SQL = _with(_GRAPH, _PROFILES, _TWO_WAY, _CITIES) + """
+SELECT t.user_id, CAST(count(*) AS BIGINT) AS friends_with_city,
+       CAST(count(*) FILTER (WHERE m.city = o.city) AS BIGINT) AS same_city,
+       count(*) FILTER (WHERE m.city = o.city) / count(*) AS share
+FROM tw t JOIN cities m ON m.user_id = t.user_id JOIN cities o ON o.user_id = t.friend_id
+GROUP BY t.user_id
+"""
+
+FRIENDSHIPS_BETWEEN_CITIES_SQL = _with(_GRAPH, _PROFILES, _CITIES) + """
+SELECT least(ca.city, cb.city) AS city_a, greatest(ca.city, cb.city) AS city_b,
+       CAST(count(*) AS BIGINT) AS friendships
+FROM friends f JOIN cities ca ON ca.user_id = f.user_a JOIN cities cb ON cb.user_id = f.user_b
+GROUP BY 1, 2
+"""
+
+FRIEND_AGE_GAPS_SQL = _with(_GRAPH, _PROFILES) + """
+SELECT CAST(abs(aa.age - ab.age) AS BIGINT) AS gap, CAST(count(*) AS BIGINT) AS friendships
+FROM friends f JOIN ages aa ON aa.user_id = f.user_a JOIN ages ab ON ab.user_id = f.user_b
+GROUP BY 1
+"""
+
+AVG_FRIEND_AGE_BY_STATE_SQL = _with(_PROFILES, _LOOSE) + """
+SELECT p.state, CAST(count(*) AS BIGINT) AS users, avg(m.avg_age) AS mean_avg_age
+FROM means m LEFT JOIN profiles p ON p.user_id = m.user_id GROUP BY p.state
+"""
+
+CLEAN_BIRTH_DATES_SQL = r"""
+WITH f AS (SELECT line_id, string_split(line, ',') AS f FROM profile_lines),
+r AS (
+  SELECT line_id,
+         TRY_CAST(regexp_extract(f[1], '^[\x00-\x20]*([0-9]{1,18})[\x00-\x20]*$', 1) AS BIGINT) AS user_id,
+         f[10] AS dob_text,
+         regexp_replace(f[10], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS dt
+  FROM f WHERE regexp_matches(f[1], '^[\x00-\x20]*[0-9]{1,18}[\x00-\x20]*$'))
+SELECT line_id, user_id, dob_text,
+       CASE WHEN regexp_matches(dt, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                 AND TRY_CAST(regexp_extract(dt, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})', 3) AS INT) > 0
+            THEN CAST(make_date(TRY_CAST(regexp_extract(dt, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})', 3) AS INT), 1, 1)
+                      + to_months(TRY_CAST(regexp_extract(dt, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})', 1) AS INT) - 1)
+                      AS DATE)
+                 + (TRY_CAST(regexp_extract(dt, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})', 2) AS INT) - 1)
+       END AS dob
+FROM r
+"""
+
+SAVED_AVG_FRIEND_AGE_SQL = r"""
+WITH c AS (
+  SELECT string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM saved_friend_ages WHERE NOT regexp_matches(source_file, '(^|/)[_.]')),
+s AS (SELECT TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS age FROM c
+      WHERE regexp_full_match(f[1], '[0-9]{1,18}') AND regexp_full_match(f[2], '[0-9]{1,3}'))
+SELECT user_id, count(*) AS friends_counted, CAST(trunc(sum(age) / count(*)) AS BIGINT) AS avg_age
+FROM s GROUP BY user_id
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "mutual_friends": MUTUAL_FRIENDS_SQL,
@@ -275,4 +404,21 @@ REFERENCE_SQL = {
     "top_pairs_resume": TOP_PAIRS_RESUME_SQL,
     "lowest_avg_age_resume": LOWEST_AVG_AGE_RESUME_SQL,
     "audit_graph": AUDIT_GRAPH_SQL,
+    "friend_listings": FRIEND_LISTINGS_SQL,
+    "canonical_pairs": CANONICAL_PAIRS_SQL,
+    "invert_edges": INVERT_EDGES_SQL,
+    "shared_candidates": SHARED_CANDIDATES_SQL,
+    "profile_labels": PROFILE_LABELS_SQL,
+    "profile_addresses": PROFILE_ADDRESSES_SQL,
+    "user_ages": USER_AGES_SQL,
+    "friend_ages": FRIEND_AGES_SQL,
+    "degree_distribution": DEGREE_DISTRIBUTION_SQL,
+    "triangles_per_user": TRIANGLES_PER_USER_SQL,
+    "mutual_count_histogram": MUTUAL_COUNT_HISTOGRAM_SQL,
+    "same_city_friend_share": SAME_CITY_FRIEND_SHARE_SQL,
+    "friendships_between_cities": FRIENDSHIPS_BETWEEN_CITIES_SQL,
+    "friend_age_gaps": FRIEND_AGE_GAPS_SQL,
+    "avg_friend_age_by_state": AVG_FRIEND_AGE_BY_STATE_SQL,
+    "clean_birth_dates": CLEAN_BIRTH_DATES_SQL,
+    "saved_avg_friend_age": SAVED_AVG_FRIEND_AGE_SQL,
 }
