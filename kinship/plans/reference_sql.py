@@ -131,7 +131,8 @@ LOWEST_AVG_FRIEND_AGE_SQL = _with(_PROFILES, _LOOSE) + """
 , chosen AS (SELECT * FROM means ORDER BY avg_age, user_id LIMIT 15)
 SELECT CAST(count(*) OVER () + 1 - row_number() OVER (ORDER BY c.avg_age, c.user_id) AS INT) AS position,
        c.user_id,
-       coalesce(coalesce(p.street, '') || ', ' || coalesce(p.city, '') || ', ' || coalesce(p.state, ''), '')
+       CASE WHEN p.user_id IS NULL THEN ''
+            ELSE coalesce(p.street, '') || ', ' || coalesce(p.city, '') || ', ' || coalesce(p.state, '') END
          AS address,
        c.avg_age
 FROM chosen c LEFT JOIN profiles p ON p.user_id = c.user_id
@@ -242,7 +243,8 @@ m AS (SELECT user_id, CAST(trunc(sum(age) / count(*)) AS BIGINT) AS avg_age FROM
 chosen AS (SELECT * FROM m ORDER BY avg_age, user_id LIMIT 15)
 SELECT CAST(count(*) OVER () + 1 - row_number() OVER (ORDER BY c.avg_age, c.user_id) AS INT) AS position,
        c.user_id,
-       coalesce(coalesce(p.street, '') || ', ' || coalesce(p.city, '') || ', ' || coalesce(p.state, ''), '')
+       CASE WHEN p.user_id IS NULL THEN ''
+            ELSE coalesce(p.street, '') || ', ' || coalesce(p.city, '') || ', ' || coalesce(p.state, '') END
          AS address,
        c.avg_age
 FROM chosen c LEFT JOIN profiles p ON p.user_id = c.user_id
@@ -386,6 +388,129 @@ SELECT user_id, count(*) AS friends_counted, CAST(trunc(sum(age) / count(*)) AS
 FROM s GROUP BY user_id
 """
 
+LOAD_FRIEND_GRAPH_LOOSE_SQL = _with(_PROFILES, _LOOSE) + """
+SELECT user_id, friend_id FROM loose
+"""
+
+LOCAL_CLUSTERING_SQL = (
+    "WITH deg AS (SELECT * FROM (\n"
+    + USER_DEGREES_SQL
+    + ") d WHERE two_way >= 2), tri AS (\n"
+    + TRIANGLES_PER_USER_SQL
+    + """)
+SELECT deg.user_id, coalesce(tri.triangles, 0) / (deg.two_way * (deg.two_way - 1) / 2.0) AS coefficient
+FROM deg LEFT JOIN tri ON tri.user_id = deg.user_id
+"""
+)
+
+MOST_LISTED_USERS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY listed_by DESC, user_id) AS INT) AS position, "
+    "user_id, listed_by, two_way FROM (\n"
+    + USER_DEGREES_SQL
+    + ") d ORDER BY position LIMIT 20\n"
+)
+
+AVG_FRIEND_AGE_WITH_ADDRESS_SQL = _with(_PROFILES, _LOOSE) + """
+SELECT m.user_id,
+       CASE WHEN p.user_id IS NULL THEN ''
+            ELSE coalesce(p.street, '') || ', ' || coalesce(p.city, '') || ', ' || coalesce(p.state, '') END
+         AS address,
+       m.avg_age
+FROM means m LEFT JOIN profiles p ON p.user_id = m.user_id
+"""
+
+HIGHEST_AVG_FRIEND_AGE_SQL = _with(_PROFILES, _LOOSE) + """
+, chosen AS (SELECT * FROM means ORDER BY avg_age DESC, user_id LIMIT 15)
+SELECT CAST(row_number() OVER (ORDER BY c.avg_age DESC, c.user_id) AS INT) AS position,
+       c.user_id,
+       CASE WHEN p.user_id IS NULL THEN ''
+            ELSE coalesce(p.street, '') || ', ' || coalesce(p.city, '') || ', ' || coalesce(p.state, '') END
+         AS address,
+       c.avg_age
+FROM chosen c LEFT JOIN profiles p ON p.user_id = c.user_id
+"""
+
+TAGGED_USER_RECORDS_SQL = _with(_PROFILES, _LOOSE) + """
+SELECT friend_id AS key, 'friends' AS tag, user_id AS value FROM loose
+UNION ALL SELECT user_id, 'age', age FROM ages
+"""
+
+MUTUAL_FRIEND_LABELS_SQL = _with(_GRAPH, _PROFILES) + """
+SELECT c.user_a, c.user_b, c.mutual_id,
+       CASE WHEN p.user_id IS NULL THEN 'null'
+            ELSE coalesce(p.name, '') || ': ' || coalesce(p.city, '') END AS label
+FROM common c LEFT JOIN profiles p ON p.user_id = c.mutual_id
+"""
+
+MUTUAL_FRIENDS_OF_USER_SQL = _with(_GRAPH, _PROFILES) + """
+SELECT CASE WHEN c.user_a = 1 THEN c.user_b ELSE c.user_a END AS friend_id, c.mutual_id,
+       CASE WHEN p.user_id IS NULL THEN 'null'
+            ELSE coalesce(p.name, '') || ': ' || coalesce(p.city, '') END AS label
+FROM common c LEFT JOIN profiles p ON p.user_id = c.mutual_id
+WHERE c.user_a = 1 OR c.user_b = 1
+"""
+
+PAIR_FRIEND_LISTS_SQL = _with(_GRAPH) + """
+, lists AS (SELECT user_id, list_sort(list(friend_id)) AS friends FROM edges GROUP BY user_id)
+SELECT f.user_a, f.user_b, a.friends AS friends_a, b.friends AS friends_b
+FROM friends f JOIN lists a ON a.user_id = f.user_a JOIN lists b ON b.user_id = f.user_b
+"""
+
+SORT_BY_PAIR_KEY_SQL = _with(_GRAPH) + """
+, rows AS (
+  SELECT CAST(user_a AS VARCHAR) || ',' || CAST(user_b AS VARCHAR) AS key_text,
+         string_agg(CAST(mutual_id AS VARCHAR), ',' ORDER BY mutual_id) AS m
+  FROM common GROUP BY user_a, user_b)
+SELECT CAST(row_number() OVER (ORDER BY key_text COLLATE C) AS INT) AS position,
+       key_text, key_text || chr(9) || m AS line
+FROM rows
+"""
+
+READ_SAVED_FRIEND_AGES_SQL = r"""
+WITH c AS (
+  SELECT line_id, string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM saved_friend_ages WHERE NOT regexp_matches(source_file, '(^|/)[_.]'))
+SELECT line_id, TRY_CAST(f[1] AS BIGINT) AS user_id,
+       CASE WHEN regexp_full_match(f[2], '[0-9]{1,3}') THEN TRY_CAST(f[2] AS BIGINT) END AS age
+FROM c WHERE regexp_full_match(f[1], '[0-9]{1,18}')
+"""
+
+READ_SAVED_PAIR_COUNTS_SQL = r"""
+WITH c AS (
+  SELECT line_id, string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM saved_pair_counts WHERE NOT regexp_matches(source_file, '(^|/)[_.]'))
+SELECT line_id,
+       TRY_CAST(regexp_extract(f[1], '^([0-9]{1,18}),([0-9]{1,18})$', 1) AS BIGINT) AS user_a,
+       TRY_CAST(regexp_extract(f[1], '^([0-9]{1,18}),([0-9]{1,18})$', 2) AS BIGINT) AS user_b,
+       TRY_CAST(f[2] AS BIGINT) AS mutual_count,
+       list_transform(list_filter(string_split(coalesce(f[3], ''), ','),
+                                  lambda x: regexp_full_match(x, '[0-9]{1,18}')),
+                      lambda x: TRY_CAST(x AS BIGINT)) AS mutual
+FROM c
+WHERE len(f) BETWEEN 2 AND 3 AND regexp_full_match(f[1], '[0-9]{1,18},[0-9]{1,18}')
+      AND regexp_full_match(f[2], '[0-9]{1,18}')
+"""
+
+AUDIT_PROFILES_SQL = _with(_GRAPH, _PROFILES) + """
+, ids AS (SELECT user_id FROM graph_users UNION SELECT friend_id FROM edges),
+per_id AS (SELECT user_id, count(*) AS n FROM prof_rows GROUP BY user_id)
+SELECT 'no_profile' AS issue, i.user_id FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM per_id p WHERE p.user_id = i.user_id)
+UNION ALL SELECT 'duplicate_id', user_id FROM per_id WHERE n >= 2
+UNION ALL SELECT 'bad_birth_date', user_id FROM profiles WHERE dob IS NULL
+"""
+
+AVG_AGE_CHANGE_SQL = (
+    "WITH saved_m AS (\n"
+    + SAVED_AVG_FRIEND_AGE_SQL
+    + "), current_m AS (\n"
+    + AVG_FRIEND_AGE_SQL
+    + """)
+SELECT s.user_id, s.avg_age AS saved_avg, c.avg_age AS current_avg, c.avg_age - s.avg_age AS change
+FROM saved_m s JOIN current_m c ON c.user_id = s.user_id
+"""
+)
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "mutual_friends": MUTUAL_FRIENDS_SQL,
@@ -421,4 +546,18 @@ REFERENCE_SQL = {
     "avg_friend_age_by_state": AVG_FRIEND_AGE_BY_STATE_SQL,
     "clean_birth_dates": CLEAN_BIRTH_DATES_SQL,
     "saved_avg_friend_age": SAVED_AVG_FRIEND_AGE_SQL,
+    "load_friend_graph_loose": LOAD_FRIEND_GRAPH_LOOSE_SQL,
+    "local_clustering": LOCAL_CLUSTERING_SQL,
+    "most_listed_users": MOST_LISTED_USERS_SQL,
+    "avg_friend_age_with_address": AVG_FRIEND_AGE_WITH_ADDRESS_SQL,
+    "highest_avg_friend_age": HIGHEST_AVG_FRIEND_AGE_SQL,
+    "tagged_user_records": TAGGED_USER_RECORDS_SQL,
+    "mutual_friend_labels": MUTUAL_FRIEND_LABELS_SQL,
+    "mutual_friends_of_user": MUTUAL_FRIENDS_OF_USER_SQL,
+    "pair_friend_lists": PAIR_FRIEND_LISTS_SQL,
+    "sort_by_pair_key": SORT_BY_PAIR_KEY_SQL,
+    "read_saved_friend_ages": READ_SAVED_FRIEND_AGES_SQL,
+    "read_saved_pair_counts": READ_SAVED_PAIR_COUNTS_SQL,
+    "audit_profiles": AUDIT_PROFILES_SQL,
+    "avg_age_change": AVG_AGE_CHANGE_SQL,
 }
