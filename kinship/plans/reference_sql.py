@@ -511,6 +511,57 @@ FROM saved_m s JOIN current_m c ON c.user_id = s.user_id
 """
 )
 
+FRIEND_RECOMMENDATIONS_SQL = _with(_GRAPH, _TWO_WAY) + """
+, fof AS (
+  SELECT DISTINCT a.user_id AS u, b.friend_id AS c
+  FROM tw a JOIN tw b ON b.user_id = a.friend_id WHERE b.friend_id <> a.user_id),
+cand AS (
+  SELECT f.u, f.c FROM fof f JOIN graph_users g ON g.user_id = f.u
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = f.u AND e.friend_id = f.c)),
+cnt AS (
+  SELECT k.u, k.c, count(*) AS n
+  FROM cand k JOIN tw x ON x.user_id = k.u JOIN tw y ON y.user_id = k.c AND y.friend_id = x.friend_id
+  GROUP BY k.u, k.c),
+ranked AS (SELECT u, c, n, row_number() OVER (PARTITION BY u ORDER BY n DESC, c) AS r FROM cnt)
+SELECT u AS user_id, CAST(r AS INT) AS rank, c AS candidate_id, CAST(n AS BIGINT) AS common_count
+FROM ranked WHERE r <= 10
+"""
+
+FILE_ARRIVAL_SUMMARY_SQL = (
+    "WITH rej_adj AS (\n"
+    + REJECTED_ADJACENCY_LINES_SQL
+    + "), rej_prof AS (\n"
+    + REJECTED_PROFILE_LINES_SQL
+    + """)
+SELECT 'adjacency' AS source, a.source_file,
+       CAST(min(a.ingested_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingested_at,
+       count(*) AS lines, count(*) FILTER (WHERE r.line_id IS NULL) AS usable
+FROM adjacency_lines a LEFT JOIN rej_adj r ON r.line_id = a.line_id GROUP BY a.source_file
+UNION ALL
+SELECT 'profiles', p.source_file, CAST(min(p.ingested_at) AT TIME ZONE 'UTC' AS TIMESTAMP),
+       count(*), count(*) FILTER (WHERE r.line_id IS NULL)
+FROM profile_lines p LEFT JOIN rej_prof r ON r.line_id = p.line_id GROUP BY p.source_file
+"""
+)
+
+INGEST_HOURLY_COUNTS_SQL = (
+    "WITH rej_adj AS (\n"
+    + REJECTED_ADJACENCY_LINES_SQL
+    + "), rej_prof AS (\n"
+    + REJECTED_PROFILE_LINES_SQL
+    + """), flagged AS (
+  SELECT 'adjacency' AS source, a.ingested_at, r.line_id IS NULL AS usable
+  FROM adjacency_lines a LEFT JOIN rej_adj r ON r.line_id = a.line_id
+  UNION ALL
+  SELECT 'profiles', p.ingested_at, r.line_id IS NULL
+  FROM profile_lines p LEFT JOIN rej_prof r ON r.line_id = p.line_id)
+SELECT source,
+       CAST(to_timestamp(floor(epoch(ingested_at) / 3600) * 3600) AT TIME ZONE 'UTC' AS TIMESTAMP) AS window_start,
+       count(*) AS lines, count(*) FILTER (WHERE usable) AS usable
+FROM flagged GROUP BY 1, 2
+"""
+)
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "mutual_friends": MUTUAL_FRIENDS_SQL,
@@ -560,4 +611,6 @@ REFERENCE_SQL = {
     "read_saved_pair_counts": READ_SAVED_PAIR_COUNTS_SQL,
     "audit_profiles": AUDIT_PROFILES_SQL,
     "avg_age_change": AVG_AGE_CHANGE_SQL,
+    "friend_recommendations": FRIEND_RECOMMENDATIONS_SQL,
+    "file_arrival_summary": FILE_ARRIVAL_SUMMARY_SQL,
 }
