@@ -562,6 +562,41 @@ FROM flagged GROUP BY 1, 2
 """
 )
 
+AUDIT_SAVED_RESULTS_SQL = r"""
+WITH p AS (
+  SELECT line_id, NOT regexp_matches(source_file, '(^|/)[_.]') AS committed,
+         string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM saved_pair_counts),
+pp AS (
+  SELECT *, committed AND len(f) BETWEEN 2 AND 3 AND regexp_full_match(f[1], '[0-9]{1,18},[0-9]{1,18}')
+            AND regexp_full_match(f[2], '[0-9]{1,18}') AS ok
+  FROM p),
+parsed AS (
+  SELECT line_id, f[1] AS pair_key, TRY_CAST(f[2] AS BIGINT) AS n,
+         len(list_filter(string_split(coalesce(f[3], ''), ','), lambda x: regexp_full_match(x, '[0-9]{1,18}'))) AS ids,
+         min(line_id) OVER (PARTITION BY regexp_extract(f[1], '^([0-9]+)', 1)::BIGINT,
+                                         regexp_extract(f[1], ',([0-9]+)$', 1)::BIGINT) AS first_line
+  FROM pp WHERE ok),
+pair_issues AS (
+  SELECT line_id, CASE WHEN NOT committed THEN 'uncommitted' ELSE 'unparsable' END AS issue FROM pp WHERE NOT ok
+  UNION ALL
+  SELECT line_id, CASE WHEN n <> ids THEN 'count_mismatch' WHEN line_id > first_line THEN 'repeated_pair' END
+  FROM parsed),
+a AS (
+  SELECT line_id, NOT regexp_matches(source_file, '(^|/)[_.]') AS committed,
+         string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM saved_friend_ages),
+age_issues AS (
+  SELECT line_id,
+         CASE WHEN NOT committed THEN 'uncommitted'
+              WHEN NOT coalesce(regexp_full_match(f[1], '[0-9]{1,18}'), false) THEN 'unparsable'
+              WHEN NOT coalesce(regexp_full_match(f[2], '[0-9]{1,3}'), false) THEN 'no_age' END AS issue
+  FROM a)
+SELECT 'saved_pair_counts' AS "table", line_id, issue FROM pair_issues WHERE issue IS NOT NULL
+UNION ALL
+SELECT 'saved_friend_ages', line_id, issue FROM age_issues WHERE issue IS NOT NULL
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "mutual_friends": MUTUAL_FRIENDS_SQL,
@@ -613,4 +648,5 @@ REFERENCE_SQL = {
     "avg_age_change": AVG_AGE_CHANGE_SQL,
     "friend_recommendations": FRIEND_RECOMMENDATIONS_SQL,
     "file_arrival_summary": FILE_ARRIVAL_SUMMARY_SQL,
+    "audit_saved_results": AUDIT_SAVED_RESULTS_SQL,
 }
