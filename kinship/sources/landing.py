@@ -23,13 +23,13 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landing table from ``base``.
 
-    With ``spread``, a table stored in fewer files than the cluster has
-    cores (which would be parsed by a few tasks only) is spread round-robin
-    over the default parallelism first. Large landings already span many
-    partitions and are read as they are.
+    With ``spread`` (the default), a table stored in fewer files than the
+    cluster has cores (which would be parsed by a few tasks only) is spread
+    round-robin over the default parallelism first. Large landings already
+    span many partitions and are read as they are.
     """
     df = spark.read.parquet(table_path(base, name))
     cores = spark.sparkContext.defaultParallelism
@@ -39,13 +39,13 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = False)
 
 
 def read_adjacency_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Friend-list lines; spread when small, as their parse is regex-heavy."""
-    return read_table(spark, base, ADJACENCY, spread=True)
+    """Friend-list lines."""
+    return read_table(spark, base, ADJACENCY)
 
 
 def read_profile_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Profile lines; spread when small, as their parse is regex-heavy."""
-    return read_table(spark, base, PROFILES, spread=True)
+    """Profile lines."""
+    return read_table(spark, base, PROFILES)
 
 
 def committed_lines(lines: DataFrame) -> DataFrame:
