@@ -1,7 +1,7 @@
 """One entry point that runs the four reports and writes their text files.
 
 ``run_reports`` takes the two landing tables by path, an output root and
-the reference day, checks that none of the four output folders exists
+the day ages are computed on, checks that none of the four output folders exists
 before anything is written, writes each report as text lines in the
 reports' own layouts, and returns the number of lines each one wrote.
 """
