@@ -235,7 +235,10 @@ def triangles_per_user(spark: SparkSession, base: str) -> DataFrame:
 
 def local_clustering(spark: SparkSession, base: str) -> DataFrame:
     """Share of pairs of a user's friends who are friends themselves."""
-    return graph.local_clustering(user_degrees(spark, base), triangles_per_user(spark, base))
+    adj = _adj(spark, base)
+    edges = stage(adjacency.friend_edges(adj))
+    degrees = graph.user_degrees(edges, adjacency.listing_users(adj))
+    return graph.local_clustering(degrees, graph.triangles_per_user(edges))
 
 
 def mutual_count_histogram(spark: SparkSession, base: str) -> DataFrame:
@@ -246,8 +249,9 @@ def mutual_count_histogram(spark: SparkSession, base: str) -> DataFrame:
 def connected_components(spark: SparkSession, base: str) -> DataFrame:
     """Each user's group of users linked by chains of friendships (smallest id labels it)."""
     shared_folder(spark)
-    edges = _edges(spark, base)
-    nodes = user_degrees(spark, base).select("user_id")
+    adj = _adj(spark, base)
+    edges = stage(adjacency.friend_edges(adj))
+    nodes = graph.user_degrees(edges, adjacency.listing_users(adj)).select("user_id")
     directed = graph.both_directions(graph.two_way_friendships(edges))
     return traversal.connected_components(nodes, directed)
 
