@@ -9,47 +9,48 @@ whole history, and plans stay small.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.session import stage
+from kinship.session import discard, stage
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared folder and drop its lineage."""
-    return stage(df)
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, root``: the smallest node reachable from every node of ``edges`` that is not itself a root.
 
+    ``edges`` has two columns of numbers, in either direction and with repeats.
+    Each round hangs every node's larger neighbours, then its smaller ones,
+    under the smallest neighbour (large-star and small-star). A chain of n
+    nodes is flat after about log n rounds. Only minima are grouped, so a hub
+    is partially aggregated and its join partition can be split.
+    """
+    u, v = edges.columns
+    pairs = edges.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).where("u != v").distinct()
+    links, before = stage(pairs), None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        hung = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = hung.groupBy("u").agg(F.min("v").alias("m"))
+        small = hung.join(lowest, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        after = stage(small.where("e.u != e.m").select("e.u", F.col("e.m").alias("v")).distinct())
+        discard(links)
+        links, before = after, state
 
-def connected_components(nodes: DataFrame, directed: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``user_id, component_id``: the smallest id reachable through the edges.
 
-    Min-label propagation that only pushes labels out of nodes whose label
-    changed in the previous round, so late rounds touch a shrinking frontier.
-    ``nodes`` must contain every endpoint of ``directed``. The hub's fan-out
-    is a skewed join key that adaptive execution splits; the per-target
-    ``min`` is partially aggregated before the shuffle.
-    """
-    labels = _cut(nodes.select("user_id").distinct().withColumn("component_id", F.col("user_id")))
-    changed = labels
-    for _ in range(max_rounds):
-        offers = (
-            changed.join(directed, "user_id")
-            .groupBy(F.col("friend_id").alias("user_id"))
-            .agg(F.min("component_id").alias("offer"))
-        )
-        improved = offers.join(labels, "user_id").filter(F.col("offer") < F.col("component_id"))
-        changed = _cut(improved.select("user_id", F.col("offer").alias("component_id")))
-        if changed.isEmpty():
-            break
-        labels = _cut(
-            labels.join(changed.withColumnRenamed("component_id", "new"), "user_id", "left").select(
-                "user_id", F.coalesce("new", "component_id").alias("component_id")
-            )
-        )
-    return labels
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_id, component_id``: the smallest id reachable through the edges, for every node."""
+    roots = component_roots(edges.select("user_id", "friend_id")).withColumnRenamed("node", "user_id")
+    joined = nodes.select("user_id").distinct().join(roots, "user_id", "left")
+    return joined.select("user_id", F.coalesce("root", "user_id").alias("component_id"))
 
 
-def hops_from(source: int, directed: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(source: int, directed: DataFrame) -> DataFrame:
     """``user_id, hops``: shortest friendship-chain length from ``source``.
 
     Breadth-first search by frontier expansion: each round joins the frontier
@@ -57,9 +58,9 @@ def hops_from(source: int, directed: DataFrame, max_rounds: int = 10_000) -> Dat
     new ones with the next hop count. The source alone gives one row.
     """
     spark = directed.sparkSession
-    reached = _cut(spark.range(1).select(F.lit(source).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("hops")))
+    reached = stage(spark.range(1).select(F.lit(source).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("hops")))
     frontier = reached
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         step = (
             frontier.select("user_id")
             .join(directed, "user_id")
@@ -67,8 +68,8 @@ def hops_from(source: int, directed: DataFrame, max_rounds: int = 10_000) -> Dat
             .distinct()
             .join(reached.select("user_id"), "user_id", "left_anti")
         )
-        frontier = _cut(step.withColumn("hops", F.lit(depth).cast("bigint")))
+        frontier = stage(step.withColumn("hops", F.lit(depth).cast("bigint")))
         if frontier.isEmpty():
             break
-        reached = _cut(reached.unionByName(frontier))
+        reached = stage(reached.unionByName(frontier))
     return reached

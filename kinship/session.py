@@ -64,4 +64,13 @@ def stage(df):
     spark = df.sparkSession
     path = new_subfolder(spark, "staged")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.staged_at = path
+    return table
+
+
+def discard(table) -> None:
+    """Delete a table that ``stage`` wrote, once nothing reads it any more."""
+    jvm = table.sparkSession.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table.staged_at)
+    path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
