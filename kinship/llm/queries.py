@@ -11,6 +11,7 @@ from kinship.llm import language_id
 from kinship.llm.html_text import extract_text
 from kinship.llm.licenses import scan_licenses
 from kinship.llm.quality import language_references, score_quality
+from kinship.llm.simhash import near_duplicates
 from kinship.llm.token_count import count_tokens
 
 CONTEXT_TOKENS = 2048
@@ -54,3 +55,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read(spark, base, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near copies."""
+    found = near_duplicates(read(spark, base, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
