@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.texts import map_texts, slices
+from kinship.llm.texts import keep_texts, map_texts, slices
 
 # Frequent function words of each reference language.
 COMMON_WORDS = {
@@ -122,6 +122,23 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def judge(text: bytes, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple:
+    """The values of ``SCHEMA`` for one text."""
+    words = text.split()
+    n, repeats = len(words), repeated_words(words)
+    failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
+    classes = common = 0.0
+    if references and len(text) >= MIN_CHARS_FOR_CLASSES:
+        shares = class_histogram(text)
+        classes = min(js_distance(shares, r) for r, _ in references.values())
+    if references and n >= MIN_WORDS_FOR_COMMON:
+        common = min(js_distance(shares, r) for shares, (_, r) in zip(common_histograms(text, references), references.values()))
+    kept = not failed and classes <= MAX_CLASS_DISTANCE and common <= MAX_COMMON_DISTANCE
+    word_chars = len(text.translate(None, SPACES + CONTINUATION))
+    n_symbols = len(text) - len(text.translate(None, SYMBOLS))
+    return n, word_chars, n_symbols, repeated_lines(text), repeats, failed, kept, classes, common
+
+
 def score_quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Text statistics and the verdict ``kept`` of every document.
 
@@ -132,23 +149,17 @@ def score_quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.nd
     """
 
     def describe(texts: list[bytes]) -> dict[str, list]:
-        rows = []
-        for t in texts:
-            words = t.split()
-            n, repeats = len(words), repeated_words(words)
-            failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
-            classes = common = 0.0
-            if references and len(t) >= MIN_CHARS_FOR_CLASSES:
-                shares = class_histogram(t)
-                classes = min(js_distance(shares, r) for r, _ in references.values())
-            if references and n >= MIN_WORDS_FOR_COMMON:
-                common = min(js_distance(shares, r) for shares, (_, r) in zip(common_histograms(t, references), references.values()))
-            rows.append((n, len(t.translate(None, SPACES + CONTINUATION)), len(t) - len(t.translate(None, SYMBOLS)), repeated_lines(t), repeats, failed, not failed and classes <= MAX_CLASS_DISTANCE and common <= MAX_COMMON_DISTANCE, classes, common))
-        return dict(zip(SCHEMA, zip(*rows)))
+        return dict(zip(SCHEMA, zip(*(judge(t, references) for t in texts))))
 
     return map_texts(docs, describe, SCHEMA, key, text)
 
 
+def keep_good(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text") -> DataFrame:
+    """The documents that ``score_quality`` keeps, with all their columns."""
+    verdict = list(SCHEMA).index("kept")
+    return keep_texts(docs, lambda texts: [judge(t, references)[verdict] for t in texts], text)
+
+
 SCHEMA = {
     "n_words": "long",
     "word_chars": "long",

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.llm import language_id
+from kinship.llm.decontamination import find_leaks
 from kinship.llm.html_text import extract_text
 from kinship.llm.licenses import scan_licenses
 from kinship.llm.quality import language_references, score_quality
+from kinship.llm.recompression import remove_repeated_passages
+from kinship.llm.sentencepiece import PieceTable, decode_tokens, encode_texts
 from kinship.llm.simhash import near_duplicates
+from kinship.llm.suffix_dedup import remove_repeats
 from kinship.llm.token_count import count_tokens
 
 CONTEXT_TOKENS = 2048
@@ -61,3 +65,24 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The SimHash fingerprint of every document and its group of near copies."""
     found = near_duplicates(read(spark, base, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document repeats an earlier one, byte by byte, and the digest of the rest."""
+    return remove_repeats(read(spark, base, "documents")).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document repeat passages of an earlier one, and the digest of the rest."""
+    return remove_repeated_passages(read(spark, base, "documents")).drop("kept")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark item that stands in a document, with the number of edits."""
+    return find_leaks(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """The piece ids of every document, and the text that they decode to."""
+    table = PieceTable(tokenizer_file("piece_bpe_32k.model"))
+    return decode_tokens(encode_texts(read(spark, base, "documents"), table), table)

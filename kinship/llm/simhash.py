@@ -29,6 +29,8 @@ SEED = 42
 BITS = 64
 # Fingerprints that differ in at most this many bits are linked.
 DISTANCE = 2
+# Thresholds are chosen for a corpus this many times larger, so that chance candidates stay few as it grows.
+GROWTH = 100
 
 
 def fingerprint(text: bytes, length: int) -> int:
@@ -93,6 +95,7 @@ def allocate(n: int, together: np.ndarray, bits: int = DISTANCE) -> list[tuple[l
     """
     p = np.diag(together) / max(n, 1)
     differ = 2 * p * (1 - p)
+    m = n * GROWTH
     best: tuple[float, list] = (np.inf, [])
     for count in range(2, bits + 3):
         parts = correlated_parts(n, together, count)
@@ -100,7 +103,7 @@ def allocate(n: int, together: np.ndarray, bits: int = DISTANCE) -> list[tuple[l
         for part in parts:
             equal = np.prod(1 - differ[part])
             near = equal * (1 + (differ[part] / (1 - differ[part])).sum())
-            costs = {0: 0.0, 1: n + n * n * equal, 2: n * (1 + len(part)) + n * n * near}
+            costs = {0: 0.0, 1: m + m * m * equal, 2: m * (1 + len(part)) + m * m * near}
             grown: dict[int, tuple[float, list]] = {}
             for spent, (cost, chosen) in plans.items():
                 for more, extra in costs.items():

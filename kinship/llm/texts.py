@@ -57,6 +57,16 @@ def map_texts(
     return source.mapInArrow(run, ddl)
 
 
+def keep_texts(docs: DataFrame, keep: Callable[[list[bytes]], list[bool]], text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text ``keep`` accepts, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in slices(batches, text):
+            yield rows.filter(pa.array(keep(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit changes about half of the output bits."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
