@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.shared_windows import group_count, shared_anchors, sliding_min, suspects
+from kinship.llm.shared_windows import group_count, shared_anchors, sliding_min, with_anchors
 from kinship.llm.texts import mix, slices
 
 LENGTH = 50
-ROUNDS = 3
+ROUNDS = 4
+# Fewest words of a symbol that serves as an anchor; shorter ones stand in too many texts.
+FEWEST = 3
 # Longest stretch of words that may have decided about a symbol that serves as an anchor.
 REACH = 25
 REMEMBERED_WORDS = 1_000_000
@@ -44,17 +46,19 @@ class WordNames(dict):
 NAMES = WordNames()
 
 
-def symbols(names: np.ndarray, low: np.ndarray, high: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names after some rounds, and the range of places that decided about each one.
+def symbols(names: np.ndarray, low: np.ndarray, high: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Names after some rounds, how many first names each one stands for, and the range of places that decided about it.
 
     ``low`` and ``high`` bound the places that decide about each first name. A
     symbol that another neighbour could have joined depends on its neighbours
     too, so the sequence has to begin and end with a symbol that does not count.
     """
+    size = np.ones(len(names), np.int64)
     for number in range(1, rounds + 1):
         at = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
         count = np.diff(np.r_[at, len(names)])
         low, high = low[np.maximum(at - 1, 0)], high[np.minimum(at + count, len(high) - 1)]
+        size = np.add.reduceat(size, at)
         names = np.where(count > 1, mix(names[at] + count.astype(np.uint64) * np.uint64(BASE)), names[at])
         left = (mix(names + np.uint64(number)) & np.uint64(1)).astype(bool)
         joins = np.r_[left[:-1] & ~left[1:], False]
@@ -62,8 +66,9 @@ def symbols(names: np.ndarray, low: np.ndarray, high: np.ndarray, rounds: int =
         # A left symbol knows from the next one whether they join, a right symbol from the last one.
         low, high = np.where(left, low, np.minimum(low, np.r_[low[:1], low[:-1]])), np.where(left, np.maximum(high, np.r_[high[1:], high[-1:]]), high)
         names = np.where(joins, mix(names * np.uint64(BASE) + np.r_[names[1:], names[:1]]), names)
-        names, low, high = names[~after], low[~after], high[~after]
-    return names, low, high
+        size = np.where(joins, size + np.r_[size[1:], 0], size)
+        names, size, low, high = names[~after], size[~after], low[~after], high[~after]
+    return names, size, low, high
 
 
 def window_hashes(names: np.ndarray) -> np.ndarray:
@@ -94,8 +99,8 @@ def windows_and_anchors(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray
     low, high = np.arange(len(first)), np.arange(1, len(first) + 1)
     low[marks], high[marks] = -len(first), 2 * len(first)
     low[marks[-1] :], high[marks[-1] :] = -len(first), 2 * len(first)
-    symbol, low, high = symbols(first, low, high)
-    usable = high - low <= REACH
+    symbol, size, low, high = symbols(first, low, high)
+    usable = (high - low <= REACH) & (size >= FEWEST)
     at = np.full(len(first), NONE)
     np.minimum.at(at, low[usable], symbol[usable])
     hashes = window_hashes(first)
@@ -121,12 +126,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
-            hashes, places = [], []
+            hashes, places = [np.zeros(0, np.uint64)], []
             for shared, (hashed, anchors) in zip(rows.column("anchors"), windows_and_anchors(texts)):
-                wanted = np.isin(anchors, shared.values.to_numpy().view(np.uint64))
+                wanted = np.isin(anchors, shared.values.to_numpy().view(np.uint64)) if shared.is_valid else np.zeros(len(anchors), bool)
                 places.append(np.flatnonzero(wanted))
                 hashes.append(hashed[wanted])
-            owner = np.repeat(rows.column("doc").to_numpy(), [len(p) for p in places])
+            owner = np.repeat(rows.column("doc").fill_null(0).to_numpy(), [len(p) for p in places])
             yield pa.RecordBatch.from_pydict({"doc": owner, "place": np.concatenate(places).astype(np.int32), "window": np.concatenate(hashes).view(np.int64)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +150,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([rows.column("doc"), *map(pa.array, out.values())], [key, *out])
 
     shared = shared_anchors(source, window_anchors, group_count(source, "text"))
-    found = suspects(source, shared).select("doc", "text", "anchors").mapInArrow(windows, "doc long, place int, window long")
+    found = with_anchors(source, shared).mapInArrow(windows, "doc long, place int, window long")
     first = found.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     places = found.join(first, "window").where("doc > first").groupBy("doc").agg(F.collect_set("place").alias("places"))
     joined = source.join(places, "doc", "left").select("doc", "text", "places")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kinship.llm.texts import slices
 
 # Text bytes whose anchors or windows meet in one group.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -97,9 +97,13 @@ def shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], list[np.nda
     return asked.groupBy("group").applyInArrow(answer, "doc long, anchors array<long>")
 
 
-def suspects(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The documents with shared anchors: ``doc``, ``text`` and all their ``anchors``."""
-    return docs.join(shared.groupBy("doc").agg(F.flatten(F.collect_list("anchors")).alias("anchors")), "doc")
+def with_anchors(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """``docs`` with all shared ``anchors`` of each document, null where it has none.
+
+    No document is dropped before the join, so a later join of the same
+    documents by ``doc`` can read the same shuffled rows.
+    """
+    return docs.join(shared.groupBy("doc").agg(F.flatten(F.collect_list("anchors")).alias("anchors")), "doc", "left")
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,19 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.shared_windows import group_count, runs, shared_anchors, sliding_min, suspects, windows_of
+from kinship.llm.shared_windows import group_count, runs, shared_anchors, sliding_min, windows_of, with_anchors
 from kinship.llm.texts import mix, slices
 
 LENGTH = 50
-ANCHOR_BYTES = 8
+# Long enough to be rare in texts that share no passage.
+ANCHOR_BYTES = 20
+ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
 
 
 def window_anchors(texts: list[bytes]) -> list[np.ndarray]:
-    """For each 50-byte string of each text, the least hash among its 8-byte pieces."""
+    """For each 50-byte string of each text, the least hash among its 20-byte pieces."""
     out = []
     for text in texts:
-        pieces = np.ndarray((max(len(text) - ANCHOR_BYTES + 1, 0),), "<u8", text, 0, (1,)) if len(text) >= LENGTH else np.zeros(0, np.uint64)
-        out.append(sliding_min(mix(pieces), LENGTH - ANCHOR_BYTES + 1) if len(pieces) else pieces)
+        n = len(text) - ANCHOR_BYTES + 1
+        if len(text) < LENGTH:
+            out.append(np.zeros(0, np.uint64))
+            continue
+        # Three overlapping numbers of 8 bytes cover a piece.
+        parts = (np.ndarray((n,), "<u8", text, offset, (1,)) * odd for offset, odd in zip((0, 8, 12), ODD))
+        out.append(sliding_min(mix(sum(parts)), LENGTH - ANCHOR_BYTES + 1))
     return out
 
 
@@ -46,6 +53,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for rows, texts in slices(batches, "text"):
             out: dict[str, list] = {"group": [], "doc": [], "start": [], "stretch": []}
             for doc, shared, text, anchors in zip(rows.column("doc").to_pylist(), rows.column("anchors"), texts, window_anchors(texts)):
+                if not shared.is_valid or not len(anchors):
+                    continue
                 cuts = np.r_[0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors)]
                 names = anchors[cuts[:-1]]
                 wanted = np.isin(names, shared.values.to_numpy().view(np.uint64))
@@ -72,7 +81,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         b = np.flatnonzero(repeated & ~np.r_[joined[1:], False])
         return pa.table({"doc": doc[a], "start": start[a], "end": start[b] + LENGTH})
 
-    found = suspects(docs, shared_anchors(docs, window_anchors, groups)).select("doc", "text", "anchors")
+    found = with_anchors(docs, shared_anchors(docs.select("doc", "text"), window_anchors, groups))
     met = found.mapInArrow(stretches, "group long, doc long, start long, stretch binary")
     spans = met.groupBy("group").applyInArrow(earlier, "doc long, start long, end long")
     return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -125,12 +134,13 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     Where a cut falls inside a character, the rest of that character goes too.
     """
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    row = F.struct(*(F.col(c) for c in docs.columns if c != text))
+    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), row.alias("row"))
 
     @F.pandas_udf("string")
     def cut(texts, spans):
         return texts.combine(spans, lambda t, s: t if s is None or t is None else left_over(t.encode(), s)[0].decode(errors="ignore"))
 
-    spans = repeated_spans(source).select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col(key).cast("long") == F.col("_doc"), "left")
-    return joined.withColumn(text, cut(text, "_spans")).select(*docs.columns).where(F.col(text).rlike(r"\S"))
+    joined = source.join(repeated_spans(source), "doc", "left").select("row", cut("text", "spans").alias("left"))
+    columns = [F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    return joined.where(F.col("left").rlike(r"\S")).select(*columns)
