@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.shared_windows import group_count, shared_anchors, sliding_min, with_anchors
+from kinship.llm.shared_windows import group_count, shared_anchors, sliding_min, with_anchors, with_copies
 from kinship.llm.texts import mix, slices
 
 LENGTH = 50
@@ -122,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     ``kept_sha256``. Null texts have no words. Rows with a null key stay whole
     and remove nothing; rows that share a key lose what is found for any of them.
     """
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    source = with_copies(docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
@@ -137,8 +137,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
             out: dict[str, list] = {name: [] for name in ("n_words", "n_removed", "kept", "kept_sha256")}
-            for t, places in zip(texts, rows.column("places").to_pylist()):
+            for t, places, copy in zip(texts, rows.column("places").to_pylist(), rows.column("copy").to_pylist()):
                 words = t.split()
+                places = range(len(words)) if copy else places
                 gone = np.zeros(len(words) + 1, np.int32)
                 places = np.array([p for p in places or () if p + LENGTH <= len(words)], int)
                 gone[places] += 1
@@ -149,9 +150,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                     out[name].append(value)
             yield pa.RecordBatch.from_arrays([rows.column("doc"), *map(pa.array, out.values())], [key, *out])
 
-    shared = shared_anchors(source, window_anchors, group_count(source, "text"))
+    shared = shared_anchors(source, window_anchors, group_count(docs, text))
     found = with_anchors(source, shared).mapInArrow(windows, "doc long, place int, window long")
     first = found.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     places = found.join(first, "window").where("doc > first").groupBy("doc").agg(F.collect_set("place").alias("places"))
-    joined = source.join(places, "doc", "left").select("doc", "text", "places")
+    joined = source.join(places, "doc", "left").select("doc", "text", "copy", "places")
     return joined.mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, kept string, kept_sha256 string")

@@ -41,8 +41,8 @@ def group_count(docs: DataFrame, text: str) -> int:
 def shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], list[np.ndarray]], groups: int) -> DataFrame:
     """``doc`` and the ``anchors`` of its windows that other documents have as well.
 
-    ``docs`` has the columns ``doc`` and ``text``; ``anchors`` gives the anchor
-    of every window of each text. Each task settles the anchors
+    ``docs`` comes from ``with_copies``, and copies have no anchors; ``anchors``
+    gives the anchor of every window of each text. Each task settles the anchors
     that meet among its own documents and asks only once for each anchor, so an
     anchor of a third of all documents reaches its group as one question for
     each slice of text. A document may have several rows.
@@ -50,8 +50,9 @@ def shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], list[np.nda
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
+            texts = [b"" if copy or doc is None else t for t, copy, doc in zip(texts, rows.column("copy").to_pylist(), rows.column("doc").to_pylist())]
             found = [np.unique(a) for a in anchors(texts)]
-            owner = np.repeat(rows.column("doc").to_numpy(zero_copy_only=False), [len(f) for f in found])
+            owner = np.repeat(rows.column("doc").fill_null(0).to_numpy(), [len(f) for f in found])
             keys = np.concatenate(found)
             order = np.lexsort((owner, keys))
             owner, keys = owner[order], keys[order]
@@ -93,10 +94,21 @@ def shared_anchors(docs: DataFrame, anchors: Callable[[list[bytes]], list[np.nda
         parts = [part for part in np.split(order, cuts) if len(part)]
         return pa.table({"doc": pa.array([int(owner[p[0]]) for p in parts], pa.int64()), "anchors": pa.array([keys[p] for p in parts], pa.list_(pa.int64()))})
 
-    asked = docs.where("doc is not null").mapInArrow(ask, "group long, docs array<long>, anchors array<long>, known binary")
+    asked = docs.mapInArrow(ask, "group long, docs array<long>, anchors array<long>, known binary")
     return asked.groupBy("group").applyInArrow(answer, "doc long, anchors array<long>")
 
 
+def with_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``copy``: true where an earlier document has exactly the same text, else null.
+
+    Such a document repeats all that it has, so no search needs to look at it.
+    """
+    digests = docs.where("doc is not null").select("doc", F.md5("text").alias("digest"))
+    originals = digests.groupBy("digest").agg(F.min("doc").alias("first"))
+    copies = digests.join(originals, "digest").where("doc > first").groupBy("doc").agg(F.lit(True).alias("copy"))
+    return docs.join(copies, "doc", "left")
+
+
 def with_anchors(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """``docs`` with all shared ``anchors`` of each document, null where it has none.
 

@@ -15,11 +15,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.shared_windows import group_count, runs, shared_anchors, sliding_min, windows_of, with_anchors
+from kinship.llm.shared_windows import group_count, runs, shared_anchors, sliding_min, windows_of, with_anchors, with_copies
 from kinship.llm.texts import mix, slices
 
 LENGTH = 50
@@ -42,12 +43,11 @@ def window_anchors(texts: list[bytes]) -> list[np.ndarray]:
     return out
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
     """``doc`` and ``spans``: the byte ranges (start, end) covered by 50-byte strings of an earlier document.
 
-    ``docs`` has the columns ``doc`` and ``text``.
+    ``docs`` comes from ``with_copies``; copies have no spans of their own.
     """
-    groups = group_count(docs, "text")
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
@@ -81,7 +81,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         b = np.flatnonzero(repeated & ~np.r_[joined[1:], False])
         return pa.table({"doc": doc[a], "start": start[a], "end": start[b] + LENGTH})
 
-    found = with_anchors(docs, shared_anchors(docs.select("doc", "text"), window_anchors, groups))
+    found = with_anchors(docs, shared_anchors(docs, window_anchors, groups))
     met = found.mapInArrow(stretches, "group long, doc long, start long, stretch binary")
     spans = met.groupBy("group").applyInArrow(earlier, "doc long, start long, end long")
     return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -96,8 +96,10 @@ def covered(length: int, spans: list[dict]) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def left_over(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
-    """The text without the spans, and how many runs were removed."""
+def left_over(text: bytes, spans: list[dict] | None, copy: bool | None) -> tuple[bytes, int]:
+    """The text without the spans, or without anything for a copy, and how many runs were removed."""
+    if copy and len(text) >= LENGTH:
+        return b"", 1
     if spans is None or not len(spans):
         return text, 0
     size = max(len(text), max(s["end"] for s in spans))
@@ -114,18 +116,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     empty. Rows with a null key stay whole and remove nothing; rows that share
     a key lose what is found for any of them.
     """
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    source = with_copies(docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
             out: dict[str, list] = {name: [] for name in ("n_bytes", "n_removed", "n_spans", "kept", "kept_sha256")}
-            for t, spans in zip(texts, rows.column("spans").to_pylist()):
-                kept, n = left_over(t, spans)
+            for t, spans, copy in zip(texts, rows.column("spans").to_pylist(), rows.column("copy").to_pylist()):
+                kept, n = left_over(t, spans, copy)
                 for name, value in zip(out, (len(t), len(t) - len(kept), n, kept, hashlib.sha256(kept).hexdigest())):
                     out[name].append(value)
             yield pa.RecordBatch.from_arrays([rows.column("doc"), *map(pa.array, out.values())], [key, *out])
 
-    joined = source.join(repeated_spans(source), "doc", "left").select("doc", "text", "spans")
+    joined = source.join(repeated_spans(source, group_count(docs, text)), "doc", "left").select("doc", "text", "copy", "spans")
     return joined.mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
@@ -135,12 +137,13 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Where a cut falls inside a character, the rest of that character goes too.
     """
     row = F.struct(*(F.col(c) for c in docs.columns if c != text))
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), row.alias("row"))
+    source = with_copies(docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), row.alias("row")))
 
     @F.pandas_udf("string")
-    def cut(texts, spans):
-        return texts.combine(spans, lambda t, s: t if s is None or t is None else left_over(t.encode(), s)[0].decode(errors="ignore"))
+    def cut(texts: pd.Series, spans: pd.Series, copies: pd.Series) -> pd.Series:
+        rows = zip(texts, spans, copies.eq(True))
+        return pd.Series([None if t is None else left_over(t.encode(), s, c)[0].decode(errors="ignore") for t, s, c in rows], dtype=object)
 
-    joined = source.join(repeated_spans(source), "doc", "left").select("row", cut("text", "spans").alias("left"))
+    joined = source.join(repeated_spans(source, group_count(docs, text)), "doc", "left").select("row", cut("text", "spans", "copy").alias("left"))
     columns = [F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
     return joined.where(F.col("left").rlike(r"\S")).select(*columns)
