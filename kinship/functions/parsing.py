@@ -17,8 +17,8 @@ _PAD = r"[\x00-\x20]"
 
 # An id is 1 to 18 ASCII digits (so it always fits a signed 64-bit long).
 ID_DIGITS = r"[0-9]{1,18}"
-PADDED_ID = rf"^{_PAD}*({ID_DIGITS}){_PAD}*$"
-STRICT_ID = rf"^{ID_DIGITS}$"
+PADDED_ID = rf"^{_PAD}*({ID_DIGITS}){_PAD}*\z"
+STRICT_ID = rf"^{ID_DIGITS}\z"
 
 # Separators of the loose friend-list dialect: comma, space, tab, CR, LF,
 # vertical tab and form feed (Java's ``[,\s]``).
@@ -38,7 +38,7 @@ def strip_bom(col: Column) -> Column:
 
 def java_trim(col: Column) -> Column:
     """Remove all characters up to U+0020 at both ends (tabs and CR included)."""
-    return F.regexp_replace(col, rf"^{_PAD}+|{_PAD}+$", "")
+    return F.regexp_replace(col, rf"^{_PAD}+|{_PAD}+\z", "")
 
 
 def padded_id(col: Column) -> Column:

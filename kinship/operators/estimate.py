@@ -1,16 +1,8 @@
-"""Estimates for when exact answers cost too much at full scale.
+"""Figures about the whole graph that need no friend lists.
 
-* ``approx_triangle_count`` - shared-neighbour counts of a hash-sampled
-  share of the friendships, scaled up.
-* ``approx_friends_of_friends`` - HyperLogLog sketches of friend sets,
-  unioned per user.
-* ``approx_median_friend_age`` - ``percentile_approx`` per user (a mergeable
-  quantile sketch, so the hub's huge group is pre-aggregated per task).
-* ``approx_top_mutual_pairs`` - sampled shared-friend counts pick a short
-  list of candidate pairs, whose exact counts are then computed.
-
-Sampling is by a seeded hash of the ids, never by random draws, so a run
-is reproducible and every executor agrees on the sample.
+Reach and median ages are estimates from mergeable sketches, pre-aggregated in
+each task, so a hub's huge group never meets in one place. Triangles and top
+pairs are counted exactly, in the same way at every size.
 """
 
 from __future__ import annotations
@@ -21,34 +13,17 @@ from pyspark.sql import functions as F
 from kinship.operators import graph, ranking
 
 A, B = "user_a", "user_b"
-_SCALE = 1 << 30
-
-
-def hash_sample(cols, rate: float, seed: int = 17):
-    """Deterministic Bernoulli sample: true for about ``rate`` of the rows."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(_SCALE))
-    return bucket < F.lit(int(rate * _SCALE))
-
 
-def sample_rate(total: int, target: int) -> float:
-    """Share of ``total`` items to keep so about ``target`` remain (at most 1)."""
-    return 1.0 if total <= target else target / total
 
+def approx_triangle_count(edges: DataFrame) -> DataFrame:
+    """The number of two-way triangles, from the shared friends of each friendship.
 
-def approx_triangle_count(edges: DataFrame, target_pairs: int = 2_000_000) -> DataFrame:
-    """Estimate the number of two-way triangles.
-
-    Every triangle is counted once per edge by the shared-neighbour search,
-    so triangles = sum of per-friendship counts / 3. A hash sample of about
-    ``target_pairs`` friendships is counted exactly and scaled by the
-    inverse sampling rate; with fewer friendships than that the count is
-    exact.
+    The shared-friend search expands only the shorter of two friend lists, so
+    it is cheap enough to count every triangle, once for each of its sides.
     """
     pairs, directed = graph.two_way_graph(edges)
-    rate = sample_rate(pairs.count(), target_pairs)
-    sampled = pairs.filter(hash_sample([F.col(A), F.col(B)], rate)) if rate < 1 else pairs
-    rows = graph.shared_neighbours(sampled, directed)
-    return rows.agg(F.round(F.count(F.lit(1)) / F.lit(3.0 * rate)).cast("bigint").alias("triangles"))
+    rows = graph.shared_neighbours(pairs, directed)
+    return rows.agg((F.count(F.lit(1)) / 3).cast("bigint").alias("triangles"))
 
 
 def approx_friends_of_friends(friendships: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -77,22 +52,8 @@ def approx_median_friend_age(friend_age_rows: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_top_mutual_pairs(edges: DataFrame, k: int = 10, target_rows: int = 5_000_000, shortlist: int = 1000) -> DataFrame:
-    """Ten friendships with close to the most shared friends.
-
-    Shared friends are counted on a hash sample of the friend ids (about
-    ``target_rows`` candidate rows), the ``shortlist`` best pairs by that
-    estimate are kept, and their shared friends are then counted exactly,
-    so every reported count is exact for its pair. With a small graph the
-    sample is everything and the answer is the exact top ``k``.
-    """
-    pairs = graph.two_way_with_degrees(edges)
-    approx_rows = pairs.agg(F.sum(F.least("deg_a", "deg_b"))).first()[0] or 0
-    rate = sample_rate(approx_rows, target_rows)
-    probe_edges = edges.filter(hash_sample([F.col("friend_id")], rate)) if rate < 1 else edges
-    estimate = graph.mutual_counts(graph.shared_neighbours(pairs, probe_edges))
-    best = estimate.orderBy(F.desc("mutual_count"), A, B).limit(shortlist).select(A, B)
-    chosen = pairs.join(F.broadcast(best), [A, B], "left_semi")
-    exact = graph.mutual_counts(graph.shared_neighbours(chosen, edges))
-    top = ranking.top_k(exact, "mutual_count", k, [A, B])
+def approx_top_mutual_pairs(edges: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` friendships with the most shared friends, without their lists."""
+    counts = graph.mutual_counts(graph.shared_neighbours(graph.two_way_with_degrees(edges), edges))
+    top = ranking.top_k(counts, "mutual_count", k, [A, B])
     return top.select(F.col("position").cast("int"), A, B, F.col("mutual_count").cast("bigint"))

@@ -65,7 +65,8 @@ def two_way_with_degrees(edges: DataFrame) -> DataFrame:
 
 def two_way_friendships(edges: DataFrame) -> DataFrame:
     """Pairs ``user_a < user_b`` in which each user lists the other."""
-    return two_way_with_degrees(edges).select(A, B)
+    pair = edges.groupBy(F.least("user_id", "friend_id").alias(A), F.greatest("user_id", "friend_id").alias(B))
+    return pair.agg(F.count(F.lit(1)).alias("n")).filter("n = 2").select(A, B)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:

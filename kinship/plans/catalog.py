@@ -2,10 +2,10 @@
 
 ``base`` is a folder holding the landing tables (``adjacency_lines``,
 ``profile_lines``, ``saved_pair_counts``, ``saved_friend_ages``) as Parquet.
-Each function returns a lazy DataFrame with the job's result; list-valued
-results that are reported as text are rendered as joined strings. Jobs
-that must write (tables, quarantine, text reports) have writer helpers in
-``kinship.plans.outputs``.
+Each function returns a DataFrame with the job's result; list-valued results
+that are reported as text are rendered as joined strings. Loaders, quarantines
+and reports also store their result in a new folder of the session's shared
+folder, as a table or as lines of text, and return what they stored.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from kinship.operators import audit, discovery, estimate, graph, people, ranking
 from kinship.plans import batch, reports, resume
 from kinship.session import new_subfolder, shared_folder, stage
 from kinship.sources import adjacency, landing, profiles, saved
+from kinship.sources.text import write_results
 
 AS_OF = reports.AS_OF
 A, B = "user_a", "user_b"
@@ -45,27 +46,34 @@ def _ages(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     return people.user_ages(_profiles(spark, base), as_of)
 
 
+def _reported(spark: SparkSession, rows: DataFrame, layout: str) -> DataFrame:
+    """Write a report as text to a new folder and return its rows."""
+    stored = stage(rows)
+    write_results(stored, new_subfolder(spark, layout), layout)
+    return stored
+
+
 # -- the four reports ---------------------------------------------------------
 
 
 def mutual_friends(spark: SparkSession, base: str) -> DataFrame:
     """For every two-way friendship, the friends both users list (pairs sharing none left out)."""
-    return reports.mutual_friends(_adj(spark, base))
+    return _reported(spark, reports.mutual_friends(_adj(spark, base)), "mutual_friends")
 
 
 def top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` two-way friendships with the most shared friends, with counts and ids."""
-    return reports.top_mutual_pairs(_adj(spark, base), k)
+    return _reported(spark, reports.top_mutual_pairs(_adj(spark, base), k), "top_mutual_pairs")
 
 
 def mutual_friend_details(spark: SparkSession, base: str) -> DataFrame:
     """Names and cities of the shared friends of every listed pair (``[]`` when none)."""
-    return reports.mutual_friend_details(_adj(spark, base), _prof(spark, base))
+    return _reported(spark, reports.mutual_friend_details(_adj(spark, base), _prof(spark, base)), "mutual_friend_details")
 
 
 def lowest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k: int = 15) -> DataFrame:
     """The ``k`` users whose friends are youngest on average, highest average first."""
-    return reports.lowest_avg_friend_age(_adj(spark, base), _prof(spark, base), as_of, k)
+    return _reported(spark, reports.lowest_avg_friend_age(_adj(spark, base), _prof(spark, base), as_of, k), "lowest_avg_friend_age")
 
 
 # -- restarts from saved output -----------------------------------------------
@@ -116,7 +124,7 @@ def audit_saved_results(spark: SparkSession, base: str) -> DataFrame:
 
 def load_friend_graph(spark: SparkSession, base: str) -> DataFrame:
     """One pooled, cleaned, ascending friend list per user (the friend-list table)."""
-    return adjacency.load_friend_graph(_adj(spark, base))
+    return stage(adjacency.load_friend_graph(_adj(spark, base)))
 
 
 def load_friend_graph_loose(spark: SparkSession, base: str) -> DataFrame:
@@ -126,17 +134,17 @@ def load_friend_graph_loose(spark: SparkSession, base: str) -> DataFrame:
 
 def load_profiles(spark: SparkSession, base: str) -> DataFrame:
     """One typed profile per user id, the smallest line winning among duplicates."""
-    return _profiles(spark, base)
+    return stage(_profiles(spark, base))
 
 
 def rejected_adjacency_lines(spark: SparkSession, base: str) -> DataFrame:
     """Friend-list lines that lose data under the strict reading, with a reason."""
-    return adjacency.rejected_adjacency_lines(_adj(spark, base))
+    return stage(adjacency.rejected_adjacency_lines(_adj(spark, base)))
 
 
 def rejected_profile_lines(spark: SparkSession, base: str) -> DataFrame:
     """Profile lines that cannot give a complete profile, with a reason."""
-    return profiles.rejected_profile_lines(_prof(spark, base))
+    return stage(profiles.rejected_profile_lines(_prof(spark, base)))
 
 
 def file_arrival_summary(spark: SparkSession, base: str) -> DataFrame:

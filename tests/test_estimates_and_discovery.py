@@ -70,16 +70,6 @@ def test_approx_top_pairs_exact_when_small(spark, random_case):
     assert got == [(p[0], p[1], n) for n, p in want]
 
 
-def test_approx_top_pairs_sampled_within_bounds(spark, random_case):
-    _, edges, (_, shared, _, _) = random_case
-    rows = estimate.approx_top_mutual_pairs(edges, target_rows=50, shortlist=40).collect()
-    exact = {p: len(m) for p, m in shared.items()}
-    tenth = sorted(exact.values(), reverse=True)[9]
-    for r in rows:
-        assert r.mutual_count == exact[(r.user_a, r.user_b)]
-        assert exact[(r.user_a, r.user_b)] >= 0.95 * tenth
-
-
 def test_approx_median_positions(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     ages = catalog.friend_ages(spark, folder).groupBy("user_id").agg(F.sort_array(F.collect_list("age")).alias("ages"))
@@ -105,9 +95,6 @@ def test_age_imputation_beats_median(spark, data_dir):
     assert row.n > 0 and row.model <= 0.85 * row.baseline
 
 
-def test_triangle_estimate_when_sampled(spark, random_case):
+def test_triangle_estimate_is_exact(spark, random_case):
     _, edges, (_, _, _, triangles) = random_case
-    pairs, _ = graph.two_way_graph(edges)
-    total = pairs.count()
-    got = estimate.approx_triangle_count(edges, target_pairs=total // 2).first().triangles
-    assert abs(got - len(triangles)) <= 0.35 * len(triangles)
+    assert estimate.approx_triangle_count(edges).first().triangles == len(triangles)
