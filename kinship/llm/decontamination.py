@@ -21,13 +21,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.texts import keep_texts, mix, slices
+from kinship.llm.texts import keep_texts, slices
 
 # Edits allowed for each character of an item.
 MAX_EDITS = 0.05
 PIECE = 8
 SHORTEST = 40
-FILTER_BITS = 24
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+FILTER_BITS = 20
 # Random walks, and samples of positions for each walk. Together they find over 99 % of windows at the limit.
 WALKS, SAMPLES, POSITIONS = 6, 8, 5
 BLOCK_BYTES = 4 << 20
@@ -85,7 +86,7 @@ class LeakFinder:
     @staticmethod
     def _piece_names(text: bytes) -> np.ndarray:
         pieces = np.ndarray((len(text) - PIECE + 1,), "<u8", text, 0, (1,))
-        return (mix(pieces) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        return ((pieces * SPREAD) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
     @staticmethod
     def _hashes(windows: np.ndarray, walks: np.ndarray, samples: np.ndarray) -> list[np.ndarray]:
