@@ -69,6 +69,23 @@ def two_way_friendships(edges: DataFrame) -> DataFrame:
     return pair.agg(F.count(F.lit(1)).alias("n")).filter("n = 2").select(A, B)
 
 
+def pending_requests(edges: DataFrame) -> DataFrame:
+    """``user_id, requested_by, requests``: who lists a user without being listed back, ascending."""
+    user, friend = F.col("user_id"), F.col("friend_id")
+    pair = edges.groupBy(F.least(user, friend).alias(A), F.greatest(user, friend).alias(B))
+    open_ = pair.agg(F.count(F.lit(1)).alias("n"), F.min(user).alias("by"), F.min(friend).alias("asked")).filter("n = 1")
+    listed = open_.groupBy(F.col("asked").alias("user_id")).agg(F.sort_array(F.collect_list("by")).alias("requested_by"))
+    return listed.withColumn("requests", F.size("requested_by").cast("bigint"))
+
+
+def friendship_growth(before: DataFrame, now: DataFrame) -> DataFrame:
+    """``user_id, gained, lost``: friendships that only ``now`` or only ``before`` has, for each user of either."""
+    marked = now.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+    changes = marked.groupBy(A, B).agg(F.sum("change").alias("change"))
+    ends = changes.select(F.explode(F.array(A, B)).alias("user_id"), "change")
+    return ends.groupBy("user_id").agg(F.count_if(F.col("change") > 0).alias("gained"), F.count_if(F.col("change") < 0).alias("lost"))
+
+
 def both_directions(pairs: DataFrame) -> DataFrame:
     """An undirected pair table as directed ``user_id, friend_id`` rows."""
     return pairs.select(F.col(A).alias("user_id"), F.col(B).alias("friend_id")).unionByName(

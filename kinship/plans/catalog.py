@@ -80,15 +80,23 @@ def lowest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k:
 
 
 def top_pairs_resume(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """Top pairs from the pair counts a stopped run saved (committed files only)."""
-    return resume.top_pairs_resume(landing.read_table(spark, base, landing.SAVED_PAIR_COUNTS), k)
+    """Top pairs from the pair counts a stopped run saved (committed files only).
+
+    Lines that do not parse are stored with their ``line_id`` beside the report.
+    """
+    lines = landing.read_table(spark, base, landing.SAVED_PAIR_COUNTS)
+    resume.rejected_saved_pairs(lines).write.parquet(new_subfolder(spark, "rejected_saved_pairs"))
+    return _reported(spark, resume.top_pairs_resume(lines, k), "top_mutual_pairs")
 
 
 def lowest_avg_age_resume(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
-    """Lowest mean friend ages from the per-friend ages a stopped run saved."""
-    return resume.lowest_avg_age_resume(
-        landing.read_table(spark, base, landing.SAVED_FRIEND_AGES), _prof(spark, base), k
-    )
+    """Lowest mean friend ages from the per-friend ages a stopped run saved.
+
+    The number of skipped lines is stored beside the report.
+    """
+    lines = landing.read_table(spark, base, landing.SAVED_FRIEND_AGES)
+    resume.skipped_friend_age_lines(lines).write.parquet(new_subfolder(spark, "skipped_friend_age_lines"))
+    return _reported(spark, resume.lowest_avg_age_resume(lines, _prof(spark, base), k), "lowest_avg_friend_age")
 
 
 def read_saved_pair_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -189,7 +197,19 @@ def invert_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def two_way_friendships(spark: SparkSession, base: str) -> DataFrame:
     """The friendship table: pairs in which each user lists the other."""
-    return graph.two_way_friendships(_edges(spark, base))
+    return stage(graph.two_way_friendships(_edges(spark, base)))
+
+
+def pending_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Per user, the people who list them but whom they do not list back."""
+    return graph.pending_requests(adjacency.friend_edges(_adj(spark, base)))
+
+
+def friendship_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Friendships each user gained and lost between the earlier run's graph and the current one."""
+    earlier = adjacency.friend_edges(landing.read_table(spark, base, landing.PRIOR_ADJACENCY))
+    now = adjacency.friend_edges(_adj(spark, base))
+    return graph.friendship_growth(graph.two_way_friendships(earlier), graph.two_way_friendships(now))
 
 
 def shared_candidates(spark: SparkSession, base: str) -> DataFrame:

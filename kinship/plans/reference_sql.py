@@ -259,6 +259,24 @@ UNION ALL SELECT 'repeated', user_id, friend_id FROM counted WHERE n >= 2
 UNION ALL SELECT 'self_loop', user_id, friend_id FROM counted WHERE user_id = friend_id
 """
 
+PENDING_REQUESTS_SQL = _with(_GRAPH) + """
+SELECT e.friend_id AS user_id, list(e.user_id ORDER BY e.user_id) AS requested_by, count(*) AS requests
+FROM edges e LEFT JOIN edges r ON r.user_id = e.friend_id AND r.friend_id = e.user_id
+WHERE r.user_id IS NULL GROUP BY e.friend_id
+"""
+
+FRIENDSHIP_GROWTH_SQL = f"""
+WITH now AS ({TWO_WAY_FRIENDSHIPS_SQL}),
+earlier AS ({TWO_WAY_FRIENDSHIPS_SQL.replace("adjacency_lines", "prior_adjacency_lines")}),
+changes AS (
+  SELECT user_a, user_b, n.user_a IS NOT NULL AND e.user_a IS NULL AS won, n.user_a IS NULL AS gone
+  FROM (SELECT * FROM now UNION SELECT * FROM earlier) p
+  LEFT JOIN now n USING (user_a, user_b) LEFT JOIN earlier e USING (user_a, user_b)),
+ends AS (SELECT user_a AS user_id, won, gone FROM changes UNION ALL SELECT user_b, won, gone FROM changes)
+SELECT user_id, count(*) FILTER (WHERE won) AS gained, count(*) FILTER (WHERE gone) AS lost
+FROM ends GROUP BY user_id
+"""
+
 # Two-way friends in both directions, for per-user measures.
 _TWO_WAY = """
 tw AS (SELECT user_a AS user_id, user_b AS friend_id FROM friends
@@ -615,6 +633,8 @@ REFERENCE_SQL = {
     "top_pairs_resume": TOP_PAIRS_RESUME_SQL,
     "lowest_avg_age_resume": LOWEST_AVG_AGE_RESUME_SQL,
     "audit_graph": AUDIT_GRAPH_SQL,
+    "pending_requests": PENDING_REQUESTS_SQL,
+    "friendship_growth": FRIENDSHIP_GROWTH_SQL,
     "friend_listings": FRIEND_LISTINGS_SQL,
     "canonical_pairs": CANONICAL_PAIRS_SQL,
     "invert_edges": INVERT_EDGES_SQL,

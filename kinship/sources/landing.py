@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinship.functions.parsing import is_committed
 
 ADJACENCY = "adjacency_lines"
+PRIOR_ADJACENCY = "prior_adjacency_lines"
 PROFILES = "profile_lines"
 SAVED_PAIR_COUNTS = "saved_pair_counts"
 SAVED_FRIEND_AGES = "saved_friend_ages"

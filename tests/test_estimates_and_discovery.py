@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinship.operators import discovery, estimate, graph
 from kinship.plans import catalog
+from kinship.session import new_subfolder
 from kinship.sources import adjacency
 from tests.inputs import make_lines
 from tests.test_graph_properties import brute, random_lines
@@ -53,6 +56,39 @@ def test_similar_sets_are_verified(spark, random_case):
         assert r.jaccard >= 0.3
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_every_similar_pair_follows(spark, threshold):
+    # Made-up lists: everyone lists user 1, most list a few of 24 others, one lists them all.
+    draw = random.Random(5)
+    sets = {u: frozenset({1, *draw.sample(range(2, 26), draw.choice([0, 1, 1, 2, 3, 5, 9, 14]))}) for u in range(100, 260)}
+    sets[1] = frozenset(range(2, 40))
+    edges = spark.createDataFrame([(u, f) for u, fs in sets.items() for f in fs], "user_id long, friend_id long")
+    rows = discovery.similar_friend_sets(edges, threshold).collect()
+    found = {(r.user_a, r.user_b) for r in rows}
+    assert len(found) == len(rows)
+    first = {}
+    for u in sorted(sets):
+        first.setdefault(sets[u], u)
+    for a, b in itertools.combinations(sorted(sets), 2):
+        similar = len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+        x, y = sorted((first[sets[a]], first[sets[b]]))
+        assert similar == (x == y or (x, y) in found)
+
+
+def test_restarts_store_what_they_leave_out(spark, data_dir, monkeypatch):
+    made = []
+    monkeypatch.setattr(catalog, "new_subfolder", lambda spark, name: made.append(new_subfolder(spark, name)) or made[-1])
+    folder = os.path.join(data_dir, "sf0.001")
+    pairs = catalog.top_pairs_resume(spark, folder).orderBy("position").collect()
+    ages = catalog.lowest_avg_age_resume(spark, folder).orderBy("position").collect()
+    rejected, pair_text, skipped, age_text = made
+    assert spark.read.parquet(rejected).columns[0] == "line_id"
+    assert spark.read.parquet(skipped).first().skipped >= 0
+    lines = [r.value for r in spark.read.text(pair_text).collect()]
+    assert lines == [f"{r.user_a},{r.user_b}\t{r.mutual_count}\t{r.mutual_friends}" for r in pairs]
+    assert [r.value for r in spark.read.text(age_text).collect()] == [f"{r.user_id}\t{r.address}, {r.avg_age}" for r in ages]
+
+
 def test_identical_sets_are_found(spark):
     # Made-up lists: users 10..19 all list the same five friends.
     lines = [f"{u}\t1,2,3,4,5" for u in range(10, 20)] + ["1\t2", "2\t3"]

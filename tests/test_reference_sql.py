@@ -12,7 +12,7 @@ import pytest
 from kinship.plans import catalog
 from kinship.plans.reference_sql import REFERENCE_SQL
 
-TABLES = ["adjacency_lines", "profile_lines", "saved_pair_counts", "saved_friend_ages"]
+TABLES = ["adjacency_lines", "prior_adjacency_lines", "profile_lines", "saved_pair_counts", "saved_friend_ages"]
 
 
 def _norm(value):
