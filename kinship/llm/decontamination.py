@@ -58,6 +58,19 @@ def edits_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def pieces_of(text: bytes) -> np.ndarray:
+    """Each 8 consecutive bytes of the text as a number."""
+    return np.ndarray((len(text) - PIECE + 1,), "<u8", text, 0, (1,))
+
+
+def may_hold(pieces: list[int], text: bytes, edits: int) -> bool:
+    """Whether the text has enough of an item's ``pieces`` to hold it within ``edits``: each edit destroys at most 8."""
+    if len(text) < len(pieces) + PIECE - 1 - edits:
+        return False
+    there = set(pieces_of(text).tolist())
+    return sum(map(there.__contains__, pieces)) >= len(pieces) - PIECE * edits
+
+
 class LeakFinder:
     """Looks for a block of benchmark items in texts."""
 
@@ -85,8 +98,7 @@ class LeakFinder:
 
     @staticmethod
     def _piece_names(text: bytes) -> np.ndarray:
-        pieces = np.ndarray((len(text) - PIECE + 1,), "<u8", text, 0, (1,))
-        return ((pieces * SPREAD) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        return ((pieces_of(text) * SPREAD) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
     @staticmethod
     def _hashes(windows: np.ndarray, walks: np.ndarray, samples: np.ndarray) -> list[np.ndarray]:
@@ -133,12 +145,12 @@ class LeakFinder:
                         near.setdefault((places[k][0], number), set()).add(places[k][1])
             for (row, number), starts in near.items():
                 item, words = group[number]
-                end = -1
+                pieces, most, end = pieces_of(words).tolist(), int(MAX_EDITS * len(words)), -1
                 for start in sorted(starts):
                     if start > end:  # one look serves all windows that start close by
                         end = start + slack
-                        edits = edits_within(words, texts[row][max(0, start - slack) : end + len(words) + slack])
-                        if edits <= int(MAX_EDITS * len(words)):
+                        part = texts[row][max(0, start - slack) : end + len(words) + slack]
+                        if may_hold(pieces, part, most) and (edits := edits_within(words, part)) <= most:
                             found[row][item] = min(edits, found[row].get(item, edits))
         return found
 
