@@ -1,10 +1,13 @@
 """Quality rules: text statistics and divergence from the look of a language.
 
 Each document gives two histograms: classes of characters, and the common
-words of each language. A reference language is the mean of the histograms of
-all its documents. Symbol soup, shouting, tables and word salad lie far from
-every reference in Jensen-Shannon distance. Short texts give noisy histograms,
-so each comparison has a minimum length below which it does not count.
+words of the languages whose common words are listed. The reference of a
+language is the mean of the histograms of all its documents. Symbol soup,
+shouting, tables and word salad lie far from the references in Jensen-Shannon
+distance. A text is held only against what is known of its own language, so a
+language without a list of common words is judged by its characters alone.
+Short texts give noisy histograms, so each comparison has a minimum length
+below which it does not count.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kinship.llm.texts import keep_texts, map_texts, slices
 
-# Frequent function words of each reference language.
+# Frequent function words of some languages.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it as was with be by on not at are this from or an which have",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus",
@@ -78,10 +81,11 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> float:
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean class and common-word histogram over all documents of each reference language.
+    """Mean class and common-word histogram over all documents of each language.
 
-    Documents with another or no language, or too short for a histogram, do not
-    take part. Only the sums travel: one row for each language and task.
+    The second is empty for a language without listed common words. Documents
+    without a language, or too short for a histogram, do not take part. Only the
+    sums travel: one row for each language and task.
     """
 
     def sums(batches):
@@ -89,11 +93,11 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         for rows, texts in slices(batches, "text"):
             for code, t in zip(rows.column("lang").to_pylist(), texts):
                 if len(t) >= MIN_CHARS_FOR_CLASSES:
-                    row = np.concatenate([[1], class_histogram(t), common_histograms(t, [code])[0]])
+                    row = np.concatenate([[1], class_histogram(t), *common_histograms(t, VOCABULARY.keys() & {code})])
                     total[code] = total.get(code, 0) + row
         yield pa.RecordBatch.from_pydict({"lang": pa.array(total, pa.string()), "sums": pa.array([list(v) for v in total.values()], pa.list_(pa.float64()))})
 
-    source = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("lang").isin(list(COMMON_WORDS)))
+    source = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     parts = source.mapInArrow(sums, "lang string, sums array<double>")
     rows = parts.select("lang", F.posexplode("sums")).groupBy("lang", "pos").agg(F.sum("col").alias("total")).collect()
     out = {}
@@ -122,42 +126,48 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def judge(text: bytes, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple:
-    """The values of ``SCHEMA`` for one text."""
+def judge(text: bytes, lang: str | None, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple:
+    """The values of ``SCHEMA`` for one text in the language ``lang``.
+
+    The nearest of its own reference and those with listed common words counts,
+    as texts may quote or be labelled wrongly.
+    """
     words = text.split()
     n, repeats = len(words), repeated_words(words)
     failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
     classes = common = 0.0
-    if references and len(text) >= MIN_CHARS_FOR_CLASSES:
+    listed = [code for code in VOCABULARY if code in references]
+    if lang in references and len(text) >= MIN_CHARS_FOR_CLASSES:
         shares = class_histogram(text)
-        classes = min(js_distance(shares, r) for r, _ in references.values())
-    if references and n >= MIN_WORDS_FOR_COMMON:
-        common = min(js_distance(shares, r) for shares, (_, r) in zip(common_histograms(text, references), references.values()))
+        classes = min(js_distance(shares, references[code][0]) for code in {lang, *listed})
+    if lang in listed and n >= MIN_WORDS_FOR_COMMON:
+        common = min(js_distance(shares, references[code][1]) for shares, code in zip(common_histograms(text, listed), listed))
     kept = not failed and classes <= MAX_CLASS_DISTANCE and common <= MAX_COMMON_DISTANCE
     word_chars = len(text.translate(None, SPACES + CONTINUATION))
     n_symbols = len(text) - len(text.translate(None, SYMBOLS))
     return n, word_chars, n_symbols, repeated_lines(text), repeats, failed, kept, classes, common
 
 
-def score_quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]], key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]], key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Text statistics and the verdict ``kept`` of every document.
 
     ``base_failed`` marks texts under 50 words or with over half of their words
     in repeated windows. Others are kept when their nearest reference is near
-    enough in both histograms. Without references only the base rules decide. A
-    null or empty text has no words and fails. Repeated rows stay.
+    enough in both histograms. Where the text's language is null or has no
+    reference, only the base rules decide. A null or empty text has no words and
+    fails. Repeated rows stay.
     """
 
-    def describe(texts: list[bytes]) -> dict[str, list]:
-        return dict(zip(SCHEMA, zip(*(judge(t, references) for t in texts))))
+    def describe(texts: list[bytes], langs: list[str | None]) -> dict[str, list]:
+        return dict(zip(SCHEMA, zip(*(judge(t, code, references) for t, code in zip(texts, langs)))))
 
-    return map_texts(docs, describe, SCHEMA, key, text)
+    return map_texts(docs, describe, SCHEMA, key, text, lang)
 
 
-def keep_good(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text", lang: str = "lang") -> DataFrame:
     """The documents that ``score_quality`` keeps, with all their columns."""
     verdict = list(SCHEMA).index("kept")
-    return keep_texts(docs, lambda texts: [judge(t, references)[verdict] for t in texts], text)
+    return keep_texts(docs, lambda texts, langs: [judge(t, code, references)[verdict] for t, code in zip(texts, langs)], text, lang)
 
 
 SCHEMA = {

@@ -33,36 +33,43 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 
 def map_texts(
     docs: DataFrame,
-    describe: Callable[[list[bytes]], dict[str, list | np.ndarray]],
+    describe: Callable[..., dict[str, list | np.ndarray]],
     schema: dict[str, str],
     key: str = "doc_id",
     text: str = "text",
+    beside: str | None = None,
 ) -> DataFrame:
     """One row per document: ``key`` and the columns that ``describe`` makes from the texts.
 
-    ``schema`` names the type of each of those columns. Only ``key`` and
-    ``text`` are read, so other columns of ``docs`` may have any name and type.
+    ``schema`` names the type of each of those columns. ``describe`` also gets
+    the values of the column ``beside``, if one is named. No others are read, so
+    other columns of ``docs`` may have any name and type.
     """
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    more = {} if beside is None else {"beside": beside}
+    source = docs.select(*(F.col(of).alias(name) for name, of in {"key": key, "text": text, **more}.items()))
     kind = source.schema["key"].dataType.simpleString()
     ddl = ", ".join(f"`{name}` {of}" for name, of in {key: kind, **schema}.items())
     arrow = to_arrow_schema(T.StructType.fromDDL(ddl))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
-            columns = describe(texts)
+            columns = describe(texts, *(rows.column(name).to_pylist() for name in more))
             made = [pa.array(columns[name], arrow.field(name).type) for name in schema]
             yield pa.RecordBatch.from_arrays([rows.column("key"), *made], [key, *schema])
 
     return source.mapInArrow(run, ddl)
 
 
-def keep_texts(docs: DataFrame, keep: Callable[[list[bytes]], list[bool]], text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text ``keep`` accepts, with all their columns."""
+def keep_texts(docs: DataFrame, keep: Callable[..., list[bool]], text: str = "text", beside: str | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text ``keep`` accepts, with all their columns.
+
+    ``keep`` also gets the values of the column ``beside``, if one is named.
+    """
+    more = [] if beside is None else [beside]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, text):
-            yield rows.filter(pa.array(keep(texts), pa.bool_()))
+            yield rows.filter(pa.array(keep(texts, *(rows.column(c).to_pylist() for c in more)), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -114,6 +114,19 @@ def test_repeated_windows_and_lines():
     assert quality.repeated_lines(b"a\n\na\n \nb\na") == 2
 
 
+def test_clean_texts_of_every_language_are_kept(spark):
+    pick = random.Random(8)
+    # Invented words in the letters of each language, made up for the test.
+    letters = {"ru": "абвгдежзиклмнопрст", "el": "αβγδεζηθικλμνοπρστ", "ar": "ابتثجحخدذرزسشصضطظع", "en": "abcdefghiklmnoprst"}
+    prose = {code: [" ".join("".join(pick.choices(of, k=pick.randint(2, 9))) for _ in range(150)) + "." for _ in range(20)] for code, of in letters.items()}
+    soup = " ".join("".join(pick.choices("#*$%&|<>=+", k=6)) for _ in range(150))
+    rows = [(t, code) for code, texts in prose.items() for t in texts] + [(prose["ru"][0], None), (soup, "ru"), (soup, "en")]
+    docs = spark.createDataFrame([(i, t, code, "", 0) for i, (t, code) in enumerate(rows)], SCHEMA)
+    references = quality.language_references(docs)
+    assert {r.doc_id for r in quality.score_quality(docs, references).where("kept").collect()} == set(range(81))
+    assert {r.doc_id for r in quality.keep_good(docs, references).collect()} == set(range(81))
+
+
 def test_languages_of_unseen_texts(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language_id.fit([tuple(r) for r in language_id.training_sample(docs.where("doc_id % 2 = 0")).collect()])
