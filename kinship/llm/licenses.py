@@ -1,7 +1,7 @@
 """License detection with ordered signature rules.
 
 Every rule is a regular expression with a keyword gate: it runs only on texts
-that hold all of its keywords. Detections may overlap ("gnu general public
+that hold all of its keywords, whatever stands between their words. Detections may overlap ("gnu general public
 license" inside "licensed under the gnu general public license version 3"), so
 a detection that lies inside one of a stronger or equal rule is suppressed.
 """
@@ -17,6 +17,7 @@ from kinship.llm.texts import map_texts
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 GAP = rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAPS_TO_SPACE = bytes(b if WORD.match(bytes([b])) else 32 for b in range(256))
 NOT_AFTER_WORD = rb"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])"
 NOT_BEFORE_WORD = rb"(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])"
 
@@ -72,7 +73,8 @@ NAMES = [
     ("lgpl", "lgpl", "(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?"),
     ("lppl-1.3c", "latex", "latex project public"),
     ("mit-0", "mit", "mit (?:0|no attribution)"),
-    ("mit", "mit", "(?:mit|expat)"),
+    ("mit", "mit", "mit"),
+    ("mit", "expat", "expat"),
     ("mpl-1.1", "mozilla", "mozilla public(?: licen[cs]e)?(?: version| v)? 1 1"),
     ("mpl-2.0", "mozilla", "mozilla public"),
     ("ms-pl", "microsoft", "microsoft public"),
@@ -118,7 +120,7 @@ CLAUSES = [
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("public-domain", "public domain", "(?:released into|dedicated to|placed in|in) the public domain"),
-    ("cc0-1.0", "no copyright", "the person who associated a work with this deed has dedicated the work"),
+    ("cc0-1.0", "this deed", "the person who associated a work with this deed has dedicated the work"),
     ("cc", "creativecommons", "creativecommons org licen[cs]es [a-z]+(?: [a-z]+){0,2}"),
     ("proprietary", "confidential", "(?:proprietary and confidential|confidential and proprietary)"),
     ("proprietary", "without", "(?:reproduction|copying|redistribution)(?: [a-z]+){0,6} without(?: [a-z]+){0,3} permission"),
@@ -166,12 +168,13 @@ class LicenseScanner:
 
     def detections(self, text: bytes) -> list[tuple[int, int, Rule]]:
         """Rule matches that lie inside no match of an equally strong or stronger rule."""
+        plain = b" ".join(text.translate(GAPS_TO_SPACE).split())
         found = [
             (m.start(), m.end(), rule)
             for gate, rules in self.rules.items()
-            if gate in text
+            if gate in plain
             for rule in rules
-            if all(g in text for g in rule.gates[1:])
+            if all(g in plain for g in rule.gates[1:])
             for m in rule.pattern.finditer(text)
         ]
         # Wider matches come first, then stronger ones, so one pass sees every container before its contents.

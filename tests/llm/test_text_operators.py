@@ -108,6 +108,26 @@ def test_licenses(docs, texts):
         assert found[i].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)))
 
 
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        ("licensed under the GNU General\n * Public License version 2", "gpl-2.0"),
+        ("subject  to the terms of the Creative\n# Commons Attribution-ShareAlike license", "cc-by-sa"),
+        ("Permission is hereby granted, free\n// of charge, to any person obtaining a copy", "mit"),
+        ("released under the Expat license", "mit"),
+        ("The person who associated a work with this deed has dedicated the work", "cc0-1.0"),
+    ],
+)
+def test_wrapped_license_notices(text, label):
+    assert label in licenses.LicenseScanner().describe(text.encode())["labels"].split(",")
+
+
+def test_every_rule_passes_its_own_gates():
+    for rule in licenses.signature_rules():
+        pattern = rule.pattern.pattern.replace(licenses.GAP, b" ")
+        assert all(gate in pattern for gate in rule.gates), rule
+
+
 def test_repeated_windows_and_lines():
     assert quality.repeated_words(b"a b c x a b c a b".split()) == 6
     assert quality.repeated_words(b"a b c d".split()) == 0
