@@ -6,8 +6,9 @@ small Hamming distance, so sampling the same positions of both often gives the
 same bits. Item-sized windows of a document and the items are embedded and
 hashed several times; windows that meet an item are verified exactly.
 
-Windows start at words, and only those that can still match are embedded: k edits destroy at most 8k of
-an item's 8-byte pieces, so a match keeps the others.
+Windows start at words, and at every character where no spaces tell words
+apart. Only those that can still match are embedded: k edits destroy at most 8k
+of an item's 8-byte pieces, so a match keeps the others.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ PIECE = 8
 SHORTEST = 40
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
+WORD_BYTES = np.array([chr(b).isalnum() for b in range(128)] + [True] * 128)
 # Random walks, and samples of positions for each walk. Together they find over 99 % of windows at the limit.
 WALKS, SAMPLES, POSITIONS = 6, 8, 5
 BLOCK_BYTES = 4 << 20
@@ -58,6 +60,24 @@ def edits_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def window_starts(text: bytes) -> np.ndarray:
+    """Where an item may start in a normal text.
+
+    That is after a space or ASCII punctuation, on both sides of each character
+    of three bytes or more (as in Chinese, Japanese and Thai), and at every
+    character of a stretch without spaces that is long enough for an item.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    before = np.r_[np.uint8(32), codes[:-1]]
+    starts = (before < 128) & ~WORD_BYTES[before] | (codes >= 0xE0)
+    for least, size in ((0xE0, 3), (0xF0, 4)):
+        after = np.flatnonzero(codes >= least) + size
+        starts[after[after < len(codes)]] = True
+    edges = np.r_[-1, np.flatnonzero(codes == 32), len(codes)]
+    starts |= np.repeat(np.diff(edges) > SHORTEST, np.diff(edges))[: len(codes)]
+    return np.flatnonzero(starts & (codes & 0xC0 != 0x80))
+
+
 def pieces_of(text: bytes) -> np.ndarray:
     """Each 8 consecutive bytes of the text as a number."""
     return np.ndarray((len(text) - PIECE + 1,), "<u8", text, 0, (1,))
@@ -124,7 +144,7 @@ class LeakFinder:
         found: list[dict[int, int]] = [{} for _ in texts]
         long = [(row, t) for row, t in enumerate(texts) if len(t) >= SHORTEST]
         hits = {row: np.cumsum(np.r_[0, self.pieces[self._piece_names(t)]]) for row, t in long}
-        begins = {row: np.flatnonzero(np.frombuffer(b" " + t[:-1], np.uint8) == 32) for row, t in long}
+        begins = {row: window_starts(t) for row, t in long}
         for width, longest, group, walks, samples, tables in self.classes:
             reach, slack = int(width * (1 + MAX_EDITS)), int(MAX_EDITS * longest)
             least = max(width - PIECE + 1 - PIECE * int(MAX_EDITS * width), 1)

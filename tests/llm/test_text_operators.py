@@ -164,6 +164,17 @@ def test_benchmark_items_with_edits_are_found(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(100 + i, i) for i, _ in items}
 
 
+def test_benchmark_items_inside_unspaced_text_are_found():
+    pick = random.Random(4)
+    # Invented strings of Chinese, Thai and Latin characters, made up for the test.
+    for letters in ([chr(c) for c in range(0x4E00, 0x5200)], [chr(c) for c in range(0x0E01, 0x0E2F)], list("acgt")):
+        before, item, after = ("".join(pick.choices(letters, k=k)) for k in (333, 90, 200))
+        question = "What is the capital of the country that lies north of here?"
+        finder = decontamination.LeakFinder([(1, item), (2, question)])
+        texts = [before + item + after, before + after, f"{before}{question}{after}", f'{{"id":"0123456789","question":"{question}"}}']
+        assert finder.find([t.encode() for t in texts]) == [{1: 0}, {}, {2: 0}, {2: 0}]
+
+
 def test_page_text(spark):
     page = '<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>A &amp;  B</h1><p>One<br>two<p><b>Three</b></article><div class="comments"><p>Me too</p></div><footer>F</footer>'
     plain = "<body><div>Welcome to the site</div><div class='post'><p>Story {}</p></div></body>"
