@@ -6,6 +6,10 @@ page by simple tree matching. Aligned places that hold the same text on nearly
 all pages of the host belong to the template; places whose text varies are
 content. Elements that declare another purpose (menus, forms, adverts,
 comments) never hold content, and an article element always does.
+
+A purpose may be declared by a class, id or role. On the elements that hold the
+page or its articles such names tell of the layout ("right-sidebar") or of a
+state ("comments-open"), so they count for nothing there.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from __future__ import annotations
 import html
 import re
 from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +39,7 @@ SPACES = {"br", "td", "th", "wbr"}
 # An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "body": {"head"}}
 CONTENT_TAGS = {"article", "main"}
+UNNAMED_TAGS = CONTENT_TAGS | {"html", "body"}
 OTHER_TAGS = frozenset("head nav footer aside form button dialog menu".split())
 OTHER_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|search"
@@ -49,27 +53,39 @@ TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 5
 
 
-class Place(NamedTuple):
-    """An element of a folded tree: its path of labels and what its purpose says (1 content, -1 other, 0 nothing)."""
+class Place:
+    """An element of a folded tree: its path of labels and what its purpose says (1 content, -1 other, 0 nothing).
+
+    ``named`` tells that its class, id or role declares another purpose, and
+    ``layout`` that this does not count, as the page's articles lie inside.
+    """
+
+    __slots__ = ("path", "tag", "above", "named", "layout", "purpose")
+
+    def __init__(self, path: str, tag: str = "", above: Place | None = None, named: bool = False):
+        self.path, self.tag, self.above, self.named, self.layout, self.purpose = path, tag, above, named, False, 0
 
-    path: str
-    purpose: int
+    def settle(self) -> None:
+        """Set the purpose, once the whole page is read and the element above is settled."""
+        parent = self.above.purpose
+        if parent < 0 or self.tag in OTHER_TAGS or (self.tag == "header" and parent == 0) or (self.named and not self.layout):
+            self.purpose = -1
+        else:
+            self.purpose = 1 if self.tag in CONTENT_TAGS else parent
 
 
-def _purpose(tag: str, attributes: str, parent: int) -> int:
-    if parent < 0 or tag in OTHER_TAGS or (tag == "header" and parent == 0):
-        return -1
-    for name, a, b, c in ATTRIBUTE.findall(attributes):
-        if name.lower() in ("class", "id", "role") and OTHER_NAMES.search(a or b or c):
-            return -1
-    return 1 if tag in CONTENT_TAGS else parent
+def _named(tag: str, attributes: list[tuple[str, ...]]) -> bool:
+    """Whether a class, id or role declares another purpose than content."""
+    return tag not in UNNAMED_TAGS and any(n.lower() in ("class", "id", "role") and OTHER_NAMES.search(a or b or c) for n, a, b, c in attributes)
 
 
 def parse(source: str) -> tuple[list[str], list[tuple[Place, str]]]:
     """The folded element tree of a page, as paths in order of first sight, and its text blocks in page order."""
     paths: dict[str, None] = {}
     blocks: list[tuple[Place, str]] = []
-    stack, run, at = [("", Place("", 0))], [], 0
+    stack, run, at = [("", Place(""))], [], 0
+    places: list[Place] = []
+    own_article = False
 
     def flush() -> None:
         if text := " ".join(html.unescape("".join(run)).split()):
@@ -94,13 +110,24 @@ def parse(source: str) -> tuple[list[str], list[tuple[Place, str]]]:
             if stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ()):
                 stack.pop()
             above = stack[-1][1]
-            names = "".join(f".{a or b or c}" for n, a, b, c in ATTRIBUTE.findall(m["attributes"]) if n.lower() == "class")
-            place = Place(f"{above.path}/{tag}{names}", _purpose(tag, m["attributes"], above.purpose))
+            attributes = ATTRIBUTE.findall(m["attributes"])
+            names = "".join(f".{a or b or c}" for n, a, b, c in attributes if n.lower() == "class")
+            place = Place(f"{above.path}/{tag}{names}", tag, above, _named(tag, attributes))
+            places.append(place)
             paths[place.path] = None
+            if tag in CONTENT_TAGS:
+                around = [p for _, p in stack if p.named]
+                # After an article of the page itself, those in named elements are comments or teasers.
+                if tag == "main" or not own_article:
+                    for p in around:
+                        p.layout = True
+                own_article |= tag == "article" and not around and not any(t in OTHER_TAGS for t, _ in stack)
             if tag not in EMPTY:
                 stack.append((tag, place))
     run.append(source[at:])
     flush()
+    for place in places:
+        place.settle()
     return list(paths), blocks
 
 

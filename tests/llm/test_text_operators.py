@@ -185,6 +185,20 @@ def test_page_text(spark):
     assert got[12] == "Story 2"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single right-sidebar"><article>{}</article><div class="sidebar">Links</div>',
+        '<body><article class="post comments-open long-form">{}</article><div id="comments"><article class="comment">Me too</article></div>',
+        '<html class="no-share"><body><div class="has-sidebar"><main id="search">{}</main><div class="sidebar">Links</div></div>',
+        '<body><div class="layout with-sidebar"><div id="form"><article>{}</article></div></div><div class="related">More</div>',
+    ],
+)
+def test_layout_names_around_articles_do_not_hide_them(page):
+    _, blocks = html_text.parse(page.format("<p>A story"))
+    assert [text for place, text in blocks if place.purpose >= 0] == ["A story"]
+
+
 def test_empty_tables(nothing, spark):
     table = sentencepiece.PieceTable(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     frames = [
