@@ -2,9 +2,9 @@
 
 Pages of one host are made from one template. Each page's element tree, with
 repeated siblings folded into one, is aligned with the tree of the host's first
-page by simple tree matching. Aligned places that hold the same text on nearly
-all pages of the host belong to the template; places whose text varies are
-content. Elements that declare another purpose (menus, forms, adverts,
+page by simple tree matching. Text that fills an aligned place on nearly all
+pages of the host belongs to the template; other text is content, in the same
+place too. Elements that declare another purpose (menus, forms, adverts,
 comments) never hold content, and an article element always does.
 
 A purpose may be declared by a class, id or role. On the elements that hold the
@@ -48,7 +48,7 @@ OTHER_NAMES = re.compile(
     re.I,
 )
 
-# A place is template when one text fills it on this share of a host's pages, of which there are enough.
+# A text is template when it fills a place on this share of a host's pages, of which there are enough.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 5
 
@@ -182,20 +182,21 @@ def _aligned(batches):
 
 
 def template_places(parsed: DataFrame) -> DataFrame:
-    """For each host, the places (``template``) that one text fills on nearly all of its pages.
+    """For each host, the blocks (``template``: path and text hash) that fill their place on nearly all of its pages.
 
     Every page counts. Only paths and text hashes travel, summed up before
     they do, so a host with most of the pages is no larger than another.
     """
-    texts = F.expr("transform(array_distinct(blocks.path), p -> struct(p as path, xxhash64(filter(blocks, b -> b.path = p).text) as text))")
+    texts = F.expr("transform(array_distinct(blocks.path), p -> struct(p as path, transform(filter(blocks, b -> b.path = p), b -> xxhash64(b.text)) as texts))")
     facts = stage(parsed.where("host != ''").select("host", "tree", F.explode(texts).alias("at")).groupBy("host", "tree", "at").agg(F.count("*").alias("n")))
     trees = facts.groupBy("host", "tree").agg(F.sum("n").alias("n"))
     reference = trees.groupBy("host").agg(F.max_by("tree", F.struct("n", "tree")).alias("reference"))
     matched = trees.join(reference, "host").select("host", "tree", "reference").mapInArrow(_aligned, "host string, tree array<string>, matched array<string>")
     filled = facts.join(matched, ["host", "tree"]).where("array_contains(matched, at.path)").groupBy("host", "at").agg(F.sum("n").alias("n"))
-    shares = filled.groupBy("host", "at.path").agg(F.max("n").alias("most"), F.sum("n").alias("pages"))
+    shares = filled.groupBy("host", "at.path").agg(F.max("n").alias("most"), F.sum("n").alias("pages"), F.max_by("at.texts", "n").alias("texts"))
     constant = shares.where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("most") >= TEMPLATE_SHARE * F.col("pages")))
-    return constant.groupBy("host").agg(F.collect_set("path").alias("template"))
+    blocks = constant.select("host", "path", F.explode("texts").alias("text"))
+    return blocks.groupBy("host").agg(F.collect_set(F.struct("path", "text")).alias("template"))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -207,7 +208,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", sourc
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     parsed = _parsed(pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(source).alias("html")))
-    content = F.expr("filter(blocks, b -> b.purpose = 1 or template is null or not array_contains(template, b.path)).text")
+    content = F.expr("filter(blocks, b -> b.purpose = 1 or template is null or not array_contains(template, struct(b.path as path, xxhash64(b.text) as text))).text")
     text = F.array_join(content, "\n")
     out = parsed.drop("tree").join(template_places(parsed), "host", "left").select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))

@@ -185,6 +185,14 @@ def test_page_text(spark):
     assert got[12] == "Story 2"
 
 
+def test_own_text_in_a_template_place_stays(spark):
+    page = "<body><div class='lead'><p>{}</p></div><div class='post'><p>Story {}</p></div></body>"
+    leads = {3: "A summary", 7: "No description</p><p>but a remark"}
+    rows = [(i, f"http://c.example/{i}", page.format(leads.get(i, "No description"), i)) for i in range(30)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: {3: "A summary\n", 7: "but a remark\n"}.get(i, "") + f"Story {i}" for i in range(30)}
+
+
 @pytest.mark.parametrize(
     "page",
     [
