@@ -1,12 +1,13 @@
 """Removal of byte passages that an earlier document has as well.
 
-Suffixes are compared in suffix order. Among the suffixes that share their
-first 50 bytes, those of one document follow those of all earlier documents,
-so the nearest smaller neighbour tells whether the longest previous factor
-reaches 50 bytes. Later copies go, the first one stays.
-
-The order is global but never built in one place: stretches of text around the
-same anchor meet in one group, and equal strings have equal anchors.
+Every 50-byte string is compared with the first document that has it. Later
+copies go, the first one stays. To find equal strings, the strings of a group
+are sorted, those of earlier documents first.
+
+No sort spans all texts: stretches of text around the same anchor meet in one
+group, and equal strings have equal anchors. Anchors with too many stretches for
+one group, as in a notice that a third of all documents carry, are counted out
+by stretch and string instead, so no task gets all of their documents.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from pyspark.sql import functions as F
 
 from kinship.llm.shared_windows import group_count, runs, shared_anchors, sliding_min, windows_of, with_anchors, with_copies
 from kinship.llm.texts import mix, slices
+from kinship.session import stage
 
 LENGTH = 50
 # Long enough to be rare in texts that share no passage.
 ANCHOR_BYTES = 20
+# Stretches of one anchor that may still meet in one group.
+CROWD = 10_000
 ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
 
 
@@ -43,6 +47,26 @@ def window_anchors(texts: list[bytes]) -> list[np.ndarray]:
     return out
 
 
+def crowded_spans(met: DataFrame) -> DataFrame:
+    """``doc``, ``start`` and ``end`` of what earlier documents have, for stretches of any number.
+
+    Equal stretches are reduced to their first document, then the 50-byte strings
+    of the distinct ones. All but the first document's copies of a stretch are
+    repeats from end to end; the first one's hold those strings that an earlier
+    document has in another stretch. Both results are written before they are
+    joined, as Spark splits a key with many rows only between plain tables.
+    """
+    firsts = met.groupBy("stretch").agg(F.min("doc").alias("first"))
+    places = firsts.select("stretch", "first", F.explode(F.expr(f"sequence(0, length(stretch) - {LENGTH})")).alias("at"))
+    strings = places.withColumn("string", F.expr(f"substring(stretch, at + 1, {LENGTH})"))
+    earliest = stage(strings.groupBy("string").agg(F.min("first").alias("earliest")))
+    older = strings.join(earliest, "string").where("earliest < first").groupBy("stretch").agg(F.collect_list("at").alias("older"))
+    known = stage(firsts.join(older, "stretch", "left"))
+    whole = "array(struct(start, start + length(stretch) as end))"
+    parts = f"transform(older, at -> struct(start + at as start, start + at + {LENGTH} as end))"
+    return met.join(known, "stretch").select("doc", F.expr(f"inline(if(doc > first, {whole}, {parts}))"))
+
+
 def repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
     """``doc`` and ``spans``: the byte ranges (start, end) covered by 50-byte strings of an earlier document.
 
@@ -51,19 +75,19 @@ def repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
-            out: dict[str, list] = {"group": [], "doc": [], "start": [], "stretch": []}
+            out: dict[str, list] = {"anchor": [], "doc": [], "start": [], "stretch": []}
             for doc, shared, text, anchors in zip(rows.column("doc").to_pylist(), rows.column("anchors"), texts, window_anchors(texts)):
                 if not shared.is_valid or not len(anchors):
                     continue
                 cuts = np.r_[0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors)]
                 names = anchors[cuts[:-1]]
                 wanted = np.isin(names, shared.values.to_numpy().view(np.uint64))
-                for a, b, name in zip(cuts[:-1][wanted].tolist(), cuts[1:][wanted].tolist(), names[wanted].tolist()):
-                    out["group"].append(name % groups)
+                for a, b, name in zip(cuts[:-1][wanted].tolist(), cuts[1:][wanted].tolist(), names[wanted].view(np.int64).tolist()):
+                    out["anchor"].append(name)
                     out["doc"].append(doc)
                     out["start"].append(a)
                     out["stretch"].append(text[a : b + LENGTH - 1])
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema({"group": pa.int64(), "doc": pa.int64(), "start": pa.int64(), "stretch": pa.binary()}))
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema({"anchor": pa.int64(), "doc": pa.int64(), "start": pa.int64(), "stretch": pa.binary()}))
 
     def earlier(met: pa.Table) -> pa.Table:
         met = met.sort_by([("doc", "ascending"), ("start", "ascending")])
@@ -82,8 +106,12 @@ def repeated_spans(docs: DataFrame, groups: int) -> DataFrame:
         return pa.table({"doc": doc[a], "start": start[a], "end": start[b] + LENGTH})
 
     found = with_anchors(docs, shared_anchors(docs, window_anchors, groups))
-    met = found.mapInArrow(stretches, "group long, doc long, start long, stretch binary")
-    spans = met.groupBy("group").applyInArrow(earlier, "doc long, start long, end long")
+    met = stage(found.mapInArrow(stretches, "anchor long, doc long, start long, stretch binary"))
+    crowded = stage(met.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"))
+    few = met.join(crowded, "anchor", "left_anti").select(F.pmod("anchor", F.lit(groups)).alias("group"), "doc", "start", "stretch")
+    spans = few.groupBy("group").applyInArrow(earlier, "doc long, start long, end long")
+    if not crowded.isEmpty():
+        spans = spans.unionByName(crowded_spans(met.join(crowded, "anchor", "left_semi")))
     return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

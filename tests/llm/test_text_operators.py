@@ -51,7 +51,9 @@ def repeats(units: dict, length: int) -> dict[int, set[int]]:
     return {i: {p for s in range(len(u) - length + 1) if first[tuple(u[s : s + length])] < i for p in range(s, s + length)} for i, u in units.items()}
 
 
-def test_repeated_bytes(docs, texts):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 3, 0])
+def test_repeated_bytes(docs, texts, crowd, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     units = {i: t.encode() for i, t in texts.items()}
     gone = repeats(units, 50)
     for r in suffix_dedup.remove_repeats(docs).collect():
@@ -59,6 +61,23 @@ def test_repeated_bytes(docs, texts):
         assert (r.n_bytes, r.n_removed, r.kept_sha256) == (len(units[r.doc_id]), len(gone[r.doc_id]), hashlib.sha256(kept).hexdigest())
 
 
+def test_stretches_of_a_common_passage_do_not_meet_in_one_group(spark, monkeypatch):
+    pick, sizes = random.Random(6), spark.sparkContext.accumulator(0)
+    notice = "".join(pick.choices("abcdefgh ", k=300))
+    rows = [(i, "".join(pick.choices("ijklmnop ", k=100)) + notice + "".join(pick.choices("ijklmnop ", k=100)), "en", "", 0) for i in range(300)]
+    windows_of = suffix_dedup.windows_of
+
+    def counted(segments, length):
+        sizes.add(len(segments))
+        return windows_of(segments, length)
+
+    monkeypatch.setattr(suffix_dedup, "CROWD", 100)
+    monkeypatch.setattr(suffix_dedup, "windows_of", counted)
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.n_removed >= 300 for r in got) == 299
+    assert sizes.value < 300
+
+
 def test_repeated_passages(docs, texts):
     units = {i: t.encode().split() for i, t in texts.items()}
     gone = repeats(units, 50)
