@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Re-plan joins at run time: broadcast small sides, split skewed partitions.
@@ -27,6 +30,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Tables that the running ``tidy`` job has staged so far.
+_staged: ContextVar[list | None] = ContextVar("staged", default=None)
+
+
 def configure(spark: SparkSession) -> None:
     """Apply ``RECOMMENDED_CONF`` to the session's SQL settings."""
     for key, value in RECOMMENDED_CONF.items():
@@ -66,6 +73,8 @@ def stage(df):
     df.write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     table.staged_at = path
+    if (mine := _staged.get()) is not None:
+        mine.append(table)
     return table
 
 
@@ -74,3 +83,26 @@ def discard(table) -> None:
     jvm = table.sparkSession.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table.staged_at)
     path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what ``job`` returns and delete every other table that it staged, also if it fails."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        mine: list = []
+        token = _staged.set(mine)
+        try:
+            result = job(*args, **kwargs)
+            if not any(result is table for table in mine):
+                result = stage(result)
+            mine[:] = [table for table in mine if table is not result]
+        finally:
+            _staged.reset(token)
+            for table in mine:
+                discard(table)
+        if (outer := _staged.get()) is not None:
+            outer.append(result)
+        return result
+
+    return run
