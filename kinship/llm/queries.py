@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinship.llm import language_id
 from kinship.llm.decontamination import find_leaks
+from kinship.llm.exact_dedup import exact_duplicates
 from kinship.llm.html_text import extract_text
 from kinship.llm.licenses import scan_licenses
 from kinship.llm.quality import language_references, score_quality
@@ -86,3 +87,8 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """The piece ids of every document, and the text that they decode to."""
     table = PieceTable(tokenizer_file("piece_bpe_32k.model"))
     return decode_tokens(encode_texts(read(spark, base, "documents"), table), table)
+
+
+def exact_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of each group stays."""
+    return exact_duplicates(read(spark, base, "documents"), digest="text_sha256")
