@@ -19,9 +19,14 @@ def _text(col: str):
     return F.coalesce(F.col(col), F.lit(""))
 
 
+def label_text():
+    """A profile's label ``name: city``; a NULL field is empty text."""
+    return F.concat(_text("name"), F.lit(": "), _text("city"))
+
+
 def profile_labels(profiles: DataFrame) -> DataFrame:
-    """``user_id, label`` with label ``name: city``; a NULL field is empty text."""
-    return profiles.select("user_id", F.concat(_text("name"), F.lit(": "), _text("city")).alias("label"))
+    """``user_id, label`` of every profile."""
+    return profiles.select("user_id", label_text().alias("label"))
 
 
 def profile_addresses(profiles: DataFrame) -> DataFrame:

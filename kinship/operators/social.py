@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinship.operators.graph import both_directions
-from kinship.operators.people import normalised_city
+from kinship.operators.people import label_text, normalised_city
 
 A, B = "user_a", "user_b"
 
@@ -89,3 +89,25 @@ def file_arrival_summary(flagged_lines: DataFrame, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("usable"),
     ).select(F.lit(source).alias("source"), "source_file", "ingested_at", "lines", "usable")
+
+
+def friend_birthdays(friendships: DataFrame, profiles: DataFrame, as_of: str, days: int) -> DataFrame:
+    """For every user, two-way friends with a birthday on ``as_of`` or the ``days`` - 1 days after it.
+
+    ``user_id, friend_id, birthday, turns, label``. A birthday is the day on which the age goes up, so
+    one of 29 February falls on 1 March in other years. Of the next birthday of everyone, the few near
+    ones are chosen before they meet the friendships.
+    """
+    today = F.to_date(F.lit(as_of))
+
+    def in_year(year):
+        return F.date_add(F.make_date(year, F.month("dob"), F.lit(1)), F.dayofmonth("dob") - 1)
+
+    this_year = in_year(F.year(today))
+    following = F.when(this_year >= today, this_year).otherwise(in_year(F.year(today) + 1))
+    born = profiles.where(F.col("dob") < today).select("*", following.alias("birthday"))
+    turns = (F.year("birthday") - F.year("dob")).cast("long")
+    near = born.where(F.datediff("birthday", today) < days).select(
+        F.col("user_id").alias("friend_id"), "birthday", turns.alias("turns"), label_text().alias("label")
+    )
+    return both_directions(friendships).join(near, "friend_id").select("user_id", "friend_id", "birthday", "turns", "label")

@@ -1,21 +1,27 @@
-"""One entry point that runs the four reports and writes their text files.
+"""Entry points that run the four reports from input paths to text folders.
 
-``run_reports`` takes the two landing tables by path, an output root and
-the day ages are computed on, checks that none of the four output folders exists
-before anything is written, writes each report as text lines in the
-reports' own layouts, and returns the number of lines each one wrote.
+All take the friend-list and profile inputs by path, an output root and the day
+ages are computed on. They check that none of the output folders exists before
+anything is written, and write each report as text in its own line layout.
+
+* ``run_reports`` reads landing tables and returns the number of lines of each report.
+* ``run_text_reports`` reads text files and returns every line written.
+* ``run_strict_reports`` refuses a report whose input has a bad id.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import ranking
 from kinship.plans import reports
-from kinship.sources.text import write_lines
+from kinship.sources import strict
+from kinship.sources.text import read_lines, write_results
 
 REPORTS = ["mutual_friends", "top_mutual_pairs", "mutual_friend_details", "lowest_avg_friend_age"]
+TOP_LISTS = ["top_mutual_pairs", "lowest_avg_friend_age"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -24,32 +30,71 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def new_folders(spark: SparkSession, output_root: str) -> dict[str, str]:
+    """The folder of each report under ``output_root``; fails if one of them exists."""
+    targets = {name: f"{output_root.rstrip('/')}/{name}" for name in REPORTS}
+    if taken := [path for path in targets.values() if _exists(spark, path)]:
+        raise FileExistsError(f"output folders already exist: {taken}")
+    return targets
+
+
+def write_reports(adjacency_lines: DataFrame, profile_lines: DataFrame, targets: dict[str, str], as_of: str) -> None:
+    """Write the reports that ``targets`` names to its folders."""
+    jobs = {
+        "mutual_friends": lambda: reports.mutual_friends(adjacency_lines),
+        "top_mutual_pairs": lambda: reports.top_mutual_pairs(adjacency_lines),
+        "mutual_friend_details": lambda: reports.mutual_friend_details(adjacency_lines, profile_lines),
+        "lowest_avg_friend_age": lambda: reports.lowest_avg_friend_age(adjacency_lines, profile_lines, as_of),
+    }
+    for name, path in targets.items():
+        write_results(jobs[name](), path, name, single_file=name in TOP_LISTS)
+
+
+def report_lines(spark: SparkSession, targets: dict[str, str]) -> DataFrame:
+    """``report, line``: every line in the folders of ``targets``. Only a line feed ends a line."""
+    read = spark.read.option("lineSep", "\n")
+    each = [read.text(path).select(F.lit(name).alias("report"), F.col("value").alias("line")) for name, path in targets.items()]
+    return reduce(DataFrame.unionByName, each)
+
+
+def _row_counts(spark: SparkSession, targets: dict[str, str]) -> dict[str, int]:
+    counted = report_lines(spark, targets).groupBy("report").count().collect() if targets else []
+    return dict.fromkeys(targets, 0) | {r["report"]: r["count"] for r in counted}
+
+
 def run_reports(
     spark: SparkSession, adjacency_path: str, profile_path: str, output_root: str, as_of: str = reports.AS_OF
 ) -> DataFrame:
-    """Write the four reports under ``output_root``; return ``report, rows``.
+    """Write the four reports over landing tables under ``output_root``; return ``report, rows``."""
+    targets = new_folders(spark, output_root)
+    write_reports(spark.read.parquet(adjacency_path), spark.read.parquet(profile_path), targets, as_of)
+    return spark.createDataFrame(list(_row_counts(spark, targets).items()), "report string, rows bigint")
+
+
+def run_text_reports(
+    spark: SparkSession, friends_path: str, profiles_path: str, output_root: str, as_of: str = reports.AS_OF
+) -> DataFrame:
+    """Write the four reports over folders of text files under ``output_root``; return ``report, line``."""
+    targets = new_folders(spark, output_root)
+    write_reports(read_lines(spark, friends_path), read_lines(spark, profiles_path), targets, as_of)
+    return report_lines(spark, targets)
+
+
+def run_strict_reports(
+    spark: SparkSession, adjacency_path: str, profile_path: str, output_root: str, as_of: str = reports.AS_OF
+) -> DataFrame:
+    """Write those reports whose input has no bad id; return ``report, bad_lines, rows`` of all four.
 
-    Fails before writing anything if any of the four folders exists.
+    One pass over each input counts the lines with a bad id under either reading,
+    before any report runs. A refused report writes no folder and has null ``rows``.
     """
-    targets = {name: f"{output_root.rstrip('/')}/{name}" for name in REPORTS}
-    taken = [p for p in targets.values() if _exists(spark, p)]
-    if taken:
-        raise FileExistsError(f"output folders already exist: {taken}")
-    adj = spark.read.parquet(adjacency_path)
-    prof = spark.read.parquet(profile_path)
-    layouts = reports.line_layouts()
-    frames = {
-        "mutual_friends": reports.mutual_friends(adj),
-        "top_mutual_pairs": reports.top_mutual_pairs(adj),
-        "mutual_friend_details": reports.mutual_friend_details(adj, prof).withColumn(
-            "key_text", ranking.pair_key_text()
-        ),
-        "lowest_avg_friend_age": reports.lowest_avg_friend_age(adj, prof, as_of),
-    }
-    counts = []
-    for name, df in frames.items():
-        order, line = layouts[name]
-        small = name in ("top_mutual_pairs", "lowest_avg_friend_age")
-        write_lines(df, line, targets[name], order, single_file=small)
-        counts.append((name, spark.read.text(targets[name]).count()))
-    return spark.createDataFrame(counts, "report string, rows bigint").select("report", F.col("rows"))
+    targets = new_folders(spark, output_root)
+    friends, people = spark.read.parquet(adjacency_path), spark.read.parquet(profile_path)
+    pairs, loose = friends.agg(F.count_if(strict.bad_pair_list("line")), F.count_if(strict.bad_loose_list("line"))).first()
+    (profiles,) = people.agg(F.count_if(strict.bad_profile("line"))).first()
+    bad = {name: loose + profiles if name == "lowest_avg_friend_age" else pairs for name in REPORTS}
+    accepted = {name: path for name, path in targets.items() if not bad[name]}
+    write_reports(friends, people, accepted, as_of)
+    rows = _row_counts(spark, accepted)
+    return spark.createDataFrame([(name, bad[name], rows.get(name)) for name in REPORTS], "report string, bad_lines bigint, rows bigint")
+

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import audit, discovery, estimate, graph, people, ranking, recommend, social, traversal
+from kinship.operators import audit, changes, circles, discovery, estimate, graph, people, ranking, recommend, social, traversal
 from kinship.plans import batch, reports, resume
 from kinship.session import new_subfolder, shared_folder, stage
 from kinship.sources import adjacency, landing, profiles, saved
@@ -212,6 +212,17 @@ def friendship_growth(spark: SparkSession, base: str) -> DataFrame:
     return graph.friendship_growth(graph.two_way_friendships(earlier), graph.two_way_friendships(now))
 
 
+def mutual_friends_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Shared friends that each pair gained and lost between the earlier export and the current one."""
+    earlier = stage(adjacency.friend_edges(landing.read_table(spark, base, landing.PRIOR_ADJACENCY)))
+    return changes.mutual_friends_changes(earlier, _edges(spark, base))
+
+
+def friend_circles(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's circle of people who are mostly friends with each other."""
+    return circles.friend_circles(graph.two_way_friendships(adjacency.friend_edges(_adj(spark, base))))
+
+
 def shared_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Shared friends of every friendship in long form: one row per pair and friend."""
     return graph.shared_candidates(_edges(spark, base))
@@ -360,6 +371,12 @@ def same_city_friend_share(spark: SparkSession, base: str) -> DataFrame:
     return social.same_city_friend_share(two_way_friendships(spark, base), _profiles(spark, base))
 
 
+def friend_birthdays(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 7) -> DataFrame:
+    """For every user, the two-way friends whose birthday falls within ``days`` days from ``as_of``."""
+    friends = graph.two_way_friendships(adjacency.friend_edges(_adj(spark, base)))
+    return social.friend_birthdays(friends, _profiles(spark, base), as_of, days)
+
+
 def friendships_between_cities(spark: SparkSession, base: str) -> DataFrame:
     """Two-way friendships between every pair of (normalised) cities."""
     return social.friendships_between_cities(two_way_friendships(spark, base), _profiles(spark, base))
@@ -389,6 +406,17 @@ def report_batch(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFram
     )
 
 
+def strict_reports(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Run the four reports, refusing each whose input has a bad id."""
+    return batch.run_strict_reports(
+        spark,
+        landing.table_path(base, landing.ADJACENCY),
+        landing.table_path(base, landing.PROFILES),
+        new_subfolder(spark, "reports"),
+        as_of,
+    )
+
+
 # -- estimates ------------------------------------------------------------------
 
 

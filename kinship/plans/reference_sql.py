@@ -277,6 +277,30 @@ SELECT user_id, count(*) FILTER (WHERE won) AS gained, count(*) FILTER (WHERE go
 FROM ends GROUP BY user_id
 """
 
+MUTUAL_FRIENDS_CHANGES_SQL = f"""
+WITH now AS (SELECT user_a, user_b, string_split(mutual_friends, ',') AS ids FROM ({MUTUAL_FRIENDS_SQL})),
+earlier AS (SELECT user_a, user_b, string_split(mutual_friends, ',') AS ids
+            FROM ({MUTUAL_FRIENDS_SQL.replace("adjacency_lines", "prior_adjacency_lines")})),
+both_runs AS (
+  SELECT user_a, user_b, coalesce(n.ids, []) AS n, coalesce(e.ids, []) AS e
+  FROM now n FULL JOIN earlier e USING (user_a, user_b))
+SELECT user_a, user_b, array_to_string(list_filter(n, lambda x: NOT list_contains(e, x)), ',') AS gained,
+       array_to_string(list_filter(e, lambda x: NOT list_contains(n, x)), ',') AS lost
+FROM both_runs WHERE n <> e
+"""
+
+NEW_FRIENDSHIP_FEED_SQL = f"""
+WITH both_exports AS (
+  SELECT row_number() OVER () AS line_id, line, ingested_at
+  FROM (SELECT line, ingested_at FROM adjacency_lines UNION ALL SELECT line, ingested_at FROM prior_adjacency_lines)),
+{_GRAPH.replace("FROM adjacency_lines", "FROM both_exports")},
+seen AS (
+  SELECT user_id, TRY_CAST(trim(tok, ' ' || chr(13) || chr(9)) AS BIGINT) AS friend_id, min(ingested_at) AS at
+  FROM adj_tokens JOIN both_exports USING (line_id) WHERE regexp_matches(tok, '^[ \r\t]*[0-9]{{1,18}}[ \r\t]*$') GROUP BY ALL)
+SELECT user_a, user_b, greatest(a.at, b.at) AS confirmed_at
+FROM friends JOIN seen a ON a.user_id = user_a AND a.friend_id = user_b JOIN seen b ON b.user_id = user_b AND b.friend_id = user_a
+"""
+
 # Two-way friends in both directions, for per-user measures.
 _TWO_WAY = """
 tw AS (SELECT user_a AS user_id, user_b AS friend_id FROM friends
@@ -326,6 +350,18 @@ FRIEND_AGES_SQL = _with(_PROFILES, _LOOSE) + """
 SELECT l.user_id, l.friend_id, a.age FROM loose l JOIN ages a ON a.user_id = l.friend_id
 """
 
+# A birthday is a day on which the age is higher than on the day before.
+FRIEND_BIRTHDAYS_SQL = _with(_GRAPH, _TWO_WAY, _PROFILES) + """
+, days AS (SELECT CAST(unnest(generate_series(DATE '2023-02-28', DATE '2023-03-06', INTERVAL 1 DAY)) AS DATE) AS day),
+dated AS (
+  SELECT user_id, coalesce(name, '') || ': ' || coalesce(city, '') AS label, day,
+         CAST(strftime(day, '%Y%m%d') AS BIGINT) - CAST(strftime(dob, '%Y%m%d') AS BIGINT) AS now,
+         CAST(strftime(day - 1, '%Y%m%d') AS BIGINT) - CAST(strftime(dob, '%Y%m%d') AS BIGINT) AS before
+  FROM profiles, days WHERE dob < DATE '2023-02-28')
+SELECT tw.user_id, tw.friend_id, day AS birthday, now // 10000 AS turns, label
+FROM tw JOIN dated ON dated.user_id = tw.friend_id WHERE now // 10000 > before // 10000
+"""
+
 DEGREE_DISTRIBUTION_SQL = (
     "SELECT two_way AS degree, CAST(count(*) AS BIGINT) AS users FROM (\n"
     + USER_DEGREES_SQL
@@ -635,6 +671,8 @@ REFERENCE_SQL = {
     "audit_graph": AUDIT_GRAPH_SQL,
     "pending_requests": PENDING_REQUESTS_SQL,
     "friendship_growth": FRIENDSHIP_GROWTH_SQL,
+    "mutual_friends_changes": MUTUAL_FRIENDS_CHANGES_SQL,
+    "friend_birthdays": FRIEND_BIRTHDAYS_SQL,
     "friend_listings": FRIEND_LISTINGS_SQL,
     "canonical_pairs": CANONICAL_PAIRS_SQL,
     "invert_edges": INVERT_EDGES_SQL,

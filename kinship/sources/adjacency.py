@@ -15,7 +15,7 @@ is one ``groupBy`` on the user id with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinship.functions.parsing import (
@@ -28,6 +28,13 @@ from kinship.functions.parsing import (
 )
 
 
+def strict_user_and_tokens() -> list[Column]:
+    """``user_id`` and the comma ``tokens`` of a ``line``; NULL unless it has exactly two fields."""
+    fields = F.split(java_trim(strip_bom(F.col("line"))), "\t", -1)
+    two = F.size(fields) == 2
+    return [F.when(two, padded_id(F.get(fields, 0))).alias("user_id"), F.when(two, F.split(F.get(fields, 1), ",", -1)).alias("tokens")]
+
+
 def split_strict(lines: DataFrame) -> DataFrame:
     """Per line: trimmed text, its tab fields, the parsed user and raw tokens.
 
@@ -36,14 +43,12 @@ def split_strict(lines: DataFrame) -> DataFrame:
     user, and ``tokens`` is the comma split of the second field.
     """
     trimmed = java_trim(strip_bom(F.col("line")))
-    fields = F.split(trimmed, "\t", -1)
     return lines.select(
         "line_id",
         "source_file",
         trimmed.alias("trimmed"),
-        F.size(fields).alias("n_fields"),
-        F.when(F.size(fields) == 2, padded_id(F.get(fields, 0))).alias("user_id"),
-        F.when(F.size(fields) == 2, F.split(F.get(fields, 1), ",", -1)).alias("tokens"),
+        F.size(F.split(trimmed, "\t", -1)).alias("n_fields"),
+        *strict_user_and_tokens(),
     )
 
 
