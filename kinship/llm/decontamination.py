@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -27,7 +28,10 @@ from kinship.llm.texts import keep_texts, slices
 # Edits allowed for each character of an item.
 MAX_EDITS = 0.05
 PIECE = 8
-SHORTEST = 40
+# Below this many bytes no edit is allowed, and items are looked up as they are.
+SHORTEST = 20
+# Scripts from here on are mostly written without spaces between words.
+UNSPACED = "\u0e00"
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
 WORD_BYTES = np.array([chr(b).isalnum() for b in range(128)] + [True] * 128)
@@ -91,6 +95,11 @@ def may_hold(pieces: list[int], text: bytes, edits: int) -> bool:
     return sum(map(there.__contains__, pieces)) >= len(pieces) - PIECE * edits
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on over an edge of ``text[start:end]``."""
+    return not any(0 < edge < len(text) and all(c.isalnum() and c < UNSPACED for c in text[edge - 1 : edge + 1]) for edge in (start, end))
+
+
 class LeakFinder:
     """Looks for a block of benchmark items in texts."""
 
@@ -99,10 +108,17 @@ class LeakFinder:
         texts = [(i, normal(t.encode())) for i, t in items if t]
         self.pieces = np.zeros(1 << FILTER_BITS, bool)
         sizes: dict[int, list[tuple[int, bytes]]] = {}
+        short: dict[str, list[int]] = {}
         for i, t in texts:
-            if len(t) >= SHORTEST:
+            if 0 < len(t) < SHORTEST:
+                short.setdefault(t.decode(), []).append(i)
+            elif t:
                 self.pieces[self._piece_names(t)] = True
                 sizes.setdefault(int(math.log2(len(t) / SHORTEST) * 2), []).append((i, t))
+        self.short = ahocorasick.Automaton()
+        for t, numbers in short.items():
+            self.short.add_word(t, (len(t), numbers))
+        self.short.make_automaton()
         # Items of like length share a window as long as the shortest of them.
         self.classes = []
         for group in sizes.values():
@@ -142,6 +158,11 @@ class LeakFinder:
         """The items in each text, each with its fewest edits."""
         texts = [normal(t) for t in texts]
         found: list[dict[int, int]] = [{} for _ in texts]
+        for row, t in enumerate(texts if len(self.short) else ()):
+            characters = t.decode()
+            for last, (size, numbers) in self.short.iter(characters):
+                if stands_alone(characters, last + 1 - size, last + 1):
+                    found[row] |= dict.fromkeys(numbers, 0)
         long = [(row, t) for row, t in enumerate(texts) if len(t) >= SHORTEST]
         hits = {row: np.cumsum(np.r_[0, self.pieces[self._piece_names(t)]]) for row, t in long}
         begins = {row: window_starts(t) for row, t in long}
@@ -188,8 +209,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """``key``, ``item_id`` and ``edits`` for every benchmark item in a document.
 
     An item is found when at most a twentieth of its characters differ, case and
-    white space aside. Items under 40 characters are too short to tell a leak.
-    Null and empty texts have no leaks.
+    white space aside. Items too short for an edit must stand there word for word.
+    Null and empty texts have no leaks, and null, empty and blank items are none.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,11 +22,11 @@ from kinship.llm.texts import map_texts
 SPACE = "▁"
 # No piece crosses from a letter to a following space mark, so such stretches encode alone.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 class PieceTable(dict):
-    """Encodes words to piece ids; the dictionary holds the words met so far."""
+    """Encodes words to piece ids; the dictionary holds the ids of the words met so far, as bytes."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -38,7 +38,7 @@ class PieceTable(dict):
         written = plain | {i: bytes([b]) for b, i in self.bytes.items()}
         self.written = [written.get(i, b"") for i in ids]
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         edges, n = self.edges, len(word)
@@ -62,12 +62,12 @@ class PieceTable(dict):
             edge = edges.get(word[at : end[at]])
             found += [edge[1]] if edge else [self.bytes[b] for b in word[at : end[at]].encode()]
             at = end[at]
-        self[word] = found
-        return found
+        self[word] = packed = array("i", found).tobytes()
+        return packed
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ()
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.written.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
@@ -81,7 +81,7 @@ def encode_texts(docs: DataFrame, table: PieceTable, key: str = "doc_id", text:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def describe(texts: list[bytes]) -> dict[str, list]:
-        ids = [np.array(shared.value.encode(t.decode()), np.int32) for t in texts]
+        ids = [shared.value.encode(t.decode()) for t in texts]
         return {"n_tokens": [len(i) for i in ids], "token_ids": ids}
 
     return map_texts(docs, describe, {"n_tokens": "long", "token_ids": "array<int>"}, key, text)

@@ -5,10 +5,12 @@ into parts of correlated bits, and each part gets its own threshold, so that
 two linked fingerprints must agree within the threshold on at least one part.
 Dynamic programming picks the thresholds with the fewest expected candidates.
 
-Verification never compares all pairs of a group: two fingerprints differ in at
-most two bits exactly when some value lies within one bit of both. Candidates
-are grouped by the values within one bit of them, of which each has 65, and no
-value has more than 65 candidates, however many copies a text has.
+Candidates that agree on a part meet in groups. Most groups are pairs that met by
+chance, so in groups of up to ``SMALL_GROUP`` each fingerprint is compared with the
+others. Larger ones, as thousands of edited copies make, are never compared in
+pairs: two fingerprints differ in at most two bits exactly when some value lies
+within one bit of both, so their members are grouped by the 65 values within one
+bit of them, of which none has more than 65 members.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kinship.llm.texts import map_texts
 from kinship.operators.traversal import component_roots
-from kinship.session import stage
+from kinship.session import stage, tidy
 
 SEED = 42
 BITS = 64
@@ -31,6 +33,8 @@ BITS = 64
 DISTANCE = 2
 # Thresholds are chosen for a corpus this many times larger, so that chance candidates stay few as it grows.
 GROWTH = 100
+# As many rows as a member of a larger group is looked up by.
+SMALL_GROUP = BITS + 1
 
 
 def fingerprint(text: bytes, length: int) -> int:
@@ -116,7 +120,10 @@ def allocate(n: int, together: np.ndarray, bits: int = DISTANCE) -> list[tuple[l
 
 
 def candidates(values: DataFrame, parts: list[tuple[list[int], int]]) -> DataFrame:
-    """The rows of ``values`` whose fingerprint agrees with another one on a part, within its threshold."""
+    """``fingerprint``, ``doc`` and ``probe`` where a fingerprint agrees with another one on a part, within its threshold.
+
+    ``size`` is the number of fingerprints that share the probe.
+    """
     probes = []
     for i, (part, threshold) in enumerate(parts):
         mask = sum(1 << b for b in part)
@@ -125,10 +132,26 @@ def candidates(values: DataFrame, parts: list[tuple[list[int], int]]) -> DataFra
         flips = [F.lit((1 << b) - ((b == 63) << 64)) for b in part] if threshold else []
         probes += [F.struct(F.lit(i).alias("part"), own.bitwiseXOR(flip).alias("value")) for flip in (F.lit(0), *flips)]
     probed = values.select("fingerprint", "doc", F.explode(F.array(*probes)).alias("probe"))
-    shared = probed.groupBy("probe").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a != b")
-    return probed.join(shared, "probe", "left_semi").select("fingerprint", "doc").distinct()
+    return probed.join(probed.groupBy("probe").agg(F.count("*").alias("size")).where("size > 1"), "probe")
+
+
+def links(met: DataFrame) -> DataFrame:
+    """``a, b``: documents of candidates that differ in at most ``DISTANCE`` bits, or that are joined by a chain of such."""
+    near = F.expr(
+        "flatten(transform(members, x -> transform(filter(members, y -> y.fingerprint > x.fingerprint"
+        f" and bit_count(x.fingerprint ^ y.fingerprint) <= {DISTANCE}), y -> struct(x.doc as a, y.doc as b))))"
+    )
+    small = met.where(F.col("size") <= SMALL_GROUP).groupBy("probe").agg(F.collect_list(F.struct("fingerprint", "doc")).alias("members"))
+    compared = small.select(F.explode(near).alias("link")).select("link.*")
+    large = met.where(F.col("size") > SMALL_GROUP).select("fingerprint", "doc").distinct()
+    flips = F.array(*(F.lit((1 << b) - ((b == 63) << 64)) for b in range(BITS)), F.lit(0))
+    reached = large.select("doc", F.explode(F.transform(flips, lambda flip: F.col("fingerprint").bitwiseXOR(flip))).alias("value"))
+    groups = reached.groupBy("value").agg(F.sort_array(F.collect_set("doc")).alias("docs")).where("size(docs) > 1")
+    chained = groups.select(F.col("docs")[0].alias("a"), F.explode("docs").alias("b")).where("a != b")
+    return compared.unionByName(chained).distinct()
 
 
+@tidy
 def near_duplicates(docs: DataFrame, length: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id`` (the smallest key reachable over links) of every document.
 
@@ -138,11 +161,7 @@ def near_duplicates(docs: DataFrame, length: int = 3, key: str = "doc_id", text:
     """
     prints = stage(fingerprints(docs, length, key, text))
     values = stage(prints.where(F.col(key).isNotNull()).groupBy("fingerprint").agg(F.min(key).alias("doc")))
-    near = candidates(values, allocate(*bit_statistics(values)))
-    flips = F.array(*(F.lit((1 << b) - ((b == 63) << 64)) for b in range(BITS)), F.lit(0))
-    reached = near.select("doc", F.explode(F.transform(flips, lambda flip: F.col("fingerprint").bitwiseXOR(flip))).alias("value"))
-    groups = reached.groupBy("value").agg(F.sort_array(F.collect_set("doc")).alias("docs")).where("size(docs) > 1")
-    links = groups.select(F.col("docs")[0].alias("a"), F.explode("docs").alias("b")).where("a != b").distinct()
-    roots = component_roots(links)
+    met = stage(candidates(values, allocate(*bit_statistics(values))))
+    roots = component_roots(links(met))
     named = values.join(roots, F.col("doc") == F.col("node"), "left").select("fingerprint", F.coalesce("root", "doc").alias("component_id"))
     return prints.join(named, "fingerprint", "left").select(key, "fingerprint", "component_id")

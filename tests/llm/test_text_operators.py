@@ -86,7 +86,10 @@ def test_repeated_passages(docs, texts):
         assert (r.n_words, r.n_removed, r.kept_sha256) == (len(units[r.doc_id]), len(gone[r.doc_id]), hashlib.sha256(kept).hexdigest())
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("small", [simhash.SMALL_GROUP, 1, 3])
+def test_near_duplicates(docs, texts, small, monkeypatch):
+    """Whether groups are compared in pairs or by the values around their members."""
+    monkeypatch.setattr(simhash, "SMALL_GROUP", small)
     prints = {}
     for i, t in texts.items():
         words = t.encode().lower().split()
@@ -241,3 +244,13 @@ def test_empty_tables(nothing, spark):
         html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert [f.count() for f in frames] == [0] * len(frames)
+
+
+def test_short_benchmark_items(spark):
+    """Items too short for an edit stand there word for word; made-up texts with near misses."""
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "cat"), (3, "猫は何"), (4, " "), (5, None), (6, "who wrote the book of love")], "item_id long, text string")
+    texts = ["so, WHAT  is\n2+2? four", "what is 2+22?", "concatenate", "a cat.", "彼の猫は何を食べる", "who wrote a the book of love", "who wrote thy book of love", "cáts", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(0, 1, 0), (3, 2, 0), (4, 3, 0), (6, 6, 1)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {1, 2, 5, 7, 8}
