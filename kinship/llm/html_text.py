@@ -16,37 +16,48 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinship.llm.texts import slices
-from kinship.session import stage
+from kinship.session import stage, tidy
 
+# A quote opens a value only behind an equals sign.
+INSIDE_TAG = r"(?:[^<>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|object|svg|math|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    rf"|<svg\b{INSIDE_TAG}(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|iframe|object|svg|textarea|select|title|annotation|annotation-xml)(?![a-z-]).*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{INSIDE_TAG})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 EMPTY = frozenset("area base col embed hr img input link meta param source track".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+INLINE |= frozenset("math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle mpadded".split())
 SPACES = {"br", "td", "th", "wbr"}
 # An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "body": {"head"}}
 CONTENT_TAGS = {"article", "main"}
 UNNAMED_TAGS = CONTENT_TAGS | {"html", "body"}
 OTHER_TAGS = frozenset("head nav footer aside form button dialog menu".split())
-OTHER_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|search"
-    r"|nav\w*|menu|breadcrumbs?|pagination|sidebar|widget|related|recommend\w*|share|sharing|social|comments?|reply|replies|respond|disqus"
-    r"|footer|site-?header|masthead|copyright|navigation|contentinfo|complementary|form)(?![a-z])",
+# Names count as a whole, with what is often put before and behind them. Inside an article,
+# those that may as well name a part of it (a menu of dishes, a notice) do not count.
+BEFORE = r"(?:(?:site|page|main|top|left|right|primary|secondary|post|entry|article)[-_]?)?"
+BEHIND = r"(?:[-_]?(?:box|bar|area|section|list|links?|posts?|form|container|wrapper|wrap|block|inner|widget|buttons?|icons?|menu|unit|slot|[0-9]+))*"
+ALWAYS_OTHER = re.compile(
+    rf"{BEFORE}(?:ads?|advert\w*|sponsor(?:s|ed)?|promos?|cookies?|consent|popup|modal|newsletter|subscribe|nav|navigation|breadcrumbs?|pagination|sidebar"
+    rf"|related[-_](?:posts?|articles?|links|stories)|recommend(?:ed|ations)|share|sharing|social[-_](?:share|links|media|icons|buttons)"
+    rf"|comments?|replies|respond|disqus|footer|masthead|contentinfo|complementary){BEHIND}",
     re.I,
 )
+OTHER_OUTSIDE = re.compile(rf"{BEFORE}(?:menu|notice|alert|banner|form|search|login|signup|reply|copyright|widget|related|social|header){BEHIND}", re.I)
 
 # A text is template when it fills a place on this share of a host's pages, of which there are enough.
 TEMPLATE_SHARE = 0.9
@@ -56,27 +67,38 @@ TEMPLATE_PAGES = 5
 class Place:
     """An element of a folded tree: its path of labels and what its purpose says (1 content, -1 other, 0 nothing).
 
-    ``named`` tells that its class, id or role declares another purpose, and
-    ``layout`` that this does not count, as the page's articles lie inside.
+    ``named`` tells that its class, id or role declares another purpose (1 only
+    outside of articles, 2 anywhere), and ``layout`` that this does not count, as the
+    page's articles lie inside. The path is the name of the place above and its own,
+    both as hashes, so it has one length at any depth.
     """
 
     __slots__ = ("path", "tag", "above", "named", "layout", "purpose")
 
-    def __init__(self, path: str, tag: str = "", above: Place | None = None, named: bool = False):
+    def __init__(self, path: str, tag: str = "", above: Place | None = None, named: int = 0):
         self.path, self.tag, self.above, self.named, self.layout, self.purpose = path, tag, above, named, False, 0
 
     def settle(self) -> None:
         """Set the purpose, once the whole page is read and the element above is settled."""
         parent = self.above.purpose
-        if parent < 0 or self.tag in OTHER_TAGS or (self.tag == "header" and parent == 0) or (self.named and not self.layout):
+        if parent < 0 or self.tag in OTHER_TAGS or (self.tag == "header" and parent == 0) or (self.named > (parent > 0) and not self.layout):
             self.purpose = -1
         else:
             self.purpose = 1 if self.tag in CONTENT_TAGS else parent
 
 
-def _named(tag: str, attributes: list[tuple[str, ...]]) -> bool:
-    """Whether a class, id or role declares another purpose than content."""
-    return tag not in UNNAMED_TAGS and any(n.lower() in ("class", "id", "role") and OTHER_NAMES.search(a or b or c) for n, a, b, c in attributes)
+def _named(tag: str, attributes: list[tuple[str, ...]]) -> int:
+    """Whether a class, id or role declares another purpose than content: 0 no, 1 outside of articles, 2 anywhere."""
+    if tag in UNNAMED_TAGS:
+        return 0
+    names = [name for n, a, b, c in attributes if n.lower() in ("class", "id", "role") for name in (a or b or c).split()]
+    return 2 if any(map(ALWAYS_OTHER.fullmatch, names)) else int(any(map(OTHER_OUTSIDE.fullmatch, names)))
+
+
+def _path(above: str, label: str) -> str:
+    """The path of an element with this label below the one at ``above``."""
+    parent = above[-16:]
+    return f"{parent}/{xxhash.xxh64_hexdigest(parent + label)}"
 
 
 def parse(source: str) -> tuple[list[str], list[tuple[Place, str]]]:
@@ -112,7 +134,7 @@ def parse(source: str) -> tuple[list[str], list[tuple[Place, str]]]:
             above = stack[-1][1]
             attributes = ATTRIBUTE.findall(m["attributes"])
             names = "".join(f".{a or b or c}" for n, a, b, c in attributes if n.lower() == "class")
-            place = Place(f"{above.path}/{tag}{names}", tag, above, _named(tag, attributes))
+            place = Place(_path(above.path, tag + names), tag, above, _named(tag, attributes))
             places.append(place)
             paths[place.path] = None
             if tag in CONTENT_TAGS:
@@ -131,29 +153,45 @@ def parse(source: str) -> tuple[list[str], list[tuple[Place, str]]]:
     return list(paths), blocks
 
 
+def heaviest_chain(items: list[tuple[int, int, str]]) -> list[str]:
+    """The names with the largest sum of weights whose positions rise, of (position, weight, name)."""
+    ends: list[tuple] = []  # the best chain that ends at each position; positions and sums both rise
+    for position, weight, name in items:
+        i = bisect_left(ends, (position,))
+        total, before = (weight + ends[i - 1][1], ends[i - 1]) if i else (weight, None)
+        j = i
+        while j < len(ends) and ends[j][1] <= total:
+            j += 1
+        ends[i:j] = [(position, total, name, before)]
+    chain, link = [], ends[-1] if ends else None
+    while link:
+        chain.append(link[2])
+        link = link[3]
+    return chain[::-1]
+
+
 @lru_cache(maxsize=20_000)
 def align(page: tuple[str, ...], reference: tuple[str, ...]) -> list[str]:
     """Simple tree matching: the paths of the largest set of equal elements that keeps parents and order.
 
-    A tree is the list of its paths, each after its parent's.
+    A tree is the list of its paths, each after its parent's. Trees of any depth
+    are matched from the leaves up, and the matches are then read from the root down.
     """
-    below: tuple[dict[str, list[str]], ...] = ({}, {})
-    for side, tree in zip(below, (page, reference)):
-        for path in tree:
-            side.setdefault(path.rpartition("/")[0], []).append(path)
-
-    def match(a: str, b: str) -> list[str]:
-        if a != b:
-            return []
-        left, right = below[0].get(a, []), below[1].get(b, [])
-        row: list[list[str]] = [[] for _ in range(len(right) + 1)]
-        for x in left:
-            above, row = row, [[]]
-            for j, y in enumerate(right):
-                row.append(max(above[j + 1], row[j], above[j] + match(x, y), key=len))
-        return [a, *row[-1]]
-
-    return match("", "")[1:]
+    place = {path: i for i, path in enumerate(reference)}
+    below: dict[str, list[tuple[int, int, str]]] = {}
+    best: dict[str, list[str]] = {}
+    sizes: dict[str, int] = {}
+    for path in reversed(page):
+        if path in place:
+            own = path[-16:]
+            best[own] = heaviest_chain(below.pop(own, [])[::-1])
+            sizes[path] = 1 + sum(sizes[p] for p in best[own])
+            below.setdefault(path[:-17], []).append((place[path], sizes[path], path))
+    matched, left = [], heaviest_chain(below.pop("", [])[::-1])[::-1]
+    while left:
+        matched.append(path := left.pop())
+        left += reversed(best[path[-16:]])
+    return matched
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -199,6 +237,7 @@ def template_places(parsed: DataFrame) -> DataFrame:
     return blocks.groupBy("host").agg(F.collect_set(F.struct("path", "text")).alias("template"))
 
 
+@tidy
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
     """Main text of every page: ``key``, ``url``, ``text`` and ``n_chars`` (code points).
 

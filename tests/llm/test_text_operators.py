@@ -254,3 +254,53 @@ def test_short_benchmark_items(spark):
     found = {tuple(r) for r in decontamination.find_leaks(docs, items).collect()}
     assert found == {(0, 1, 0), (3, 2, 0), (4, 3, 0), (6, 6, 1)}
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {1, 2, 5, 7, 8}
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><p>a</p><svg class='x'/><p>b</p><svg><text>no</text></svg></article>", ["a", "b"]),
+        ("<article><p>Take <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p></article>", ["Take x=2."]),
+        ('<article><div class="related-work">W</div><p class="social-history">H</p><ul class="menu"><li>Soup</ul><div class="related-posts">No</div></article>', ["W", "H", "Soup"]),
+        ('<body><div class="content-sidebar-wrap"><p>Story</p></div><div class="sidebar">No</div><ul class="menu"><li>No</ul>', ["Story"]),
+        ("<article><p data-x=it's>Hello</p><a title='1 > 0'>you</a></article>", ["Hello", "you"]),
+    ],
+)
+def test_article_text_is_kept_whole(page, text):
+    _, blocks = html_text.parse(page)
+    assert [t for place, t in blocks if place.purpose >= 0] == text
+
+
+def test_deeply_nested_pages(spark):
+    page = "<div>" * 10_000 + "<p>Story {}" + "</div>" * 10_000 + "<p>Same on all"
+    rows = [(i, "http://d.example/", page.format(i)) for i in range(6)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(6)}
+
+
+def test_alignment_keeps_parents_and_order():
+    """Against trying every set of common elements, on small made-up trees."""
+    pick = random.Random(8)
+    for _ in range(60):
+        paths, above = [], [""]
+        for label in "abcdefg":
+            paths.append(html_text._path(pick.choice(above), label))
+            above.append(paths[-1])
+        children = {}
+        for p in paths:
+            children.setdefault(p[:-17], []).append(p)
+
+        def shuffled(parent):
+            own = [p for p in children.get(parent, []) if pick.random() < 0.8]
+            return [x for p in pick.sample(own, len(own)) for x in (p, *shuffled(p[-16:]))]
+
+        page, reference = shuffled(""), shuffled("")
+        common = [p for p in page if p in reference]
+
+        def fits(chosen):
+            ends = {p[-16:] for p in chosen} | {""}
+            return all(p[:-17] in ends for p in chosen) and chosen == [p for p in reference if p in chosen]
+
+        most = max(len(c) for bits in range(2 ** len(common)) if fits(c := [p for i, p in enumerate(common) if bits >> i & 1]))
+        found = html_text.align(tuple(page), tuple(reference))
+        assert len(found) == most and fits(found)
