@@ -20,18 +20,18 @@ def test_each_stage_takes_out_what_it_is_for(spark, data_dir, tmp_path):
     rows = [tuple(r) for r in docs.collect()]
     before = run(rows)
     sound = sorted((r for r in rows if r[0] in before and before[r[0]].decoded == r[1] and r[1].isascii() and len(r[1].split()) > 150), key=lambda r: r[0])
-    first, second, third = [r for r in sound if r[2] == sound[0][2]][:3]
+    first, second, third, fourth = [r for r in sound if r[2] == sound[0][2]][:4]
 
     def planted(key, text):
         return (key, text, first[2], "made-up", len(text))
 
     # Words in another order are another text, but each passage of 50 bytes or more is cut.
-    passage, own = second[1][:600], " ".join(third[1].split()[::-1])
+    passage, own, other = second[1][:600], *(" ".join(r[1].split()[::-1]) for r in (third, fourth))
     after = run([
         *rows,
         planted(10**6, "#$% " * 100),
         planted(10**6 + 1, first[1]),
-        planted(10**6 + 2, f"{own} {item}"),
+        planted(10**6 + 2, f"{other} {item}"),
         planted(10**6 + 3, f"{own[: len(own) // 2]}\n{passage}"),
     ])
     assert after.keys() - before.keys() == {10**6 + 3}
