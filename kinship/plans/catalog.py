@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import audit, changes, circles, discovery, estimate, graph, people, ranking, recommend, social, traversal
+from kinship.operators import audit, changes, circles, cores, discovery, estimate, graph, people, ranking, recommend, social, traversal
 from kinship.plans import batch, reports, resume
 from kinship.session import new_subfolder, shared_folder, stage
 from kinship.sources import adjacency, landing, profiles, saved
@@ -223,6 +223,11 @@ def friend_circles(spark: SparkSession, base: str) -> DataFrame:
     return circles.friend_circles(graph.two_way_friendships(adjacency.friend_edges(_adj(spark, base))))
 
 
+def friendship_cores(spark: SparkSession, base: str) -> DataFrame:
+    """How tightly knit the closest group around each friendship is."""
+    return cores.friendship_cores(graph.two_way_friendships(adjacency.friend_edges(_adj(spark, base))))
+
+
 def shared_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Shared friends of every friendship in long form: one row per pair and friend."""
     return graph.shared_candidates(_edges(spark, base))
