@@ -5,7 +5,8 @@
 Each function returns a DataFrame with the job's result; list-valued results
 that are reported as text are rendered as joined strings. Loaders, quarantines
 and reports also store their result in a new folder of the session's shared
-folder, as a table or as lines of text, and return what they stored.
+folder, as a table or as lines of text, and return what they stored. Tables that a
+job stages on the way are deleted when its result is stored.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kinship.operators import audit, changes, circles, cores, discovery, estimate, graph, people, ranking, recommend, social, traversal
 from kinship.plans import batch, reports, resume
-from kinship.session import new_subfolder, shared_folder, stage
+from kinship.session import new_subfolder, shared_folder, stage, tidy
 from kinship.sources import adjacency, landing, profiles, saved
 from kinship.sources.text import write_results
 
@@ -56,21 +57,25 @@ def _reported(spark: SparkSession, rows: DataFrame, layout: str) -> DataFrame:
 # -- the four reports ---------------------------------------------------------
 
 
+@tidy
 def mutual_friends(spark: SparkSession, base: str) -> DataFrame:
     """For every two-way friendship, the friends both users list (pairs sharing none left out)."""
     return _reported(spark, reports.mutual_friends(_adj(spark, base)), "mutual_friends")
 
 
+@tidy
 def top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` two-way friendships with the most shared friends, with counts and ids."""
     return _reported(spark, reports.top_mutual_pairs(_adj(spark, base), k), "top_mutual_pairs")
 
 
+@tidy
 def mutual_friend_details(spark: SparkSession, base: str) -> DataFrame:
     """Names and cities of the shared friends of every listed pair (``[]`` when none)."""
     return _reported(spark, reports.mutual_friend_details(_adj(spark, base), _prof(spark, base)), "mutual_friend_details")
 
 
+@tidy
 def lowest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k: int = 15) -> DataFrame:
     """The ``k`` users whose friends are youngest on average, highest average first."""
     return _reported(spark, reports.lowest_avg_friend_age(_adj(spark, base), _prof(spark, base), as_of, k), "lowest_avg_friend_age")
@@ -79,6 +84,7 @@ def lowest_avg_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF, k:
 # -- restarts from saved output -----------------------------------------------
 
 
+@tidy
 def top_pairs_resume(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Top pairs from the pair counts a stopped run saved (committed files only).
 
@@ -89,6 +95,7 @@ def top_pairs_resume(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return _reported(spark, resume.top_pairs_resume(lines, k), "top_mutual_pairs")
 
 
+@tidy
 def lowest_avg_age_resume(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
     """Lowest mean friend ages from the per-friend ages a stopped run saved.
 
@@ -130,6 +137,7 @@ def audit_saved_results(spark: SparkSession, base: str) -> DataFrame:
 # -- loading and quarantine ---------------------------------------------------
 
 
+@tidy
 def load_friend_graph(spark: SparkSession, base: str) -> DataFrame:
     """One pooled, cleaned, ascending friend list per user (the friend-list table)."""
     return stage(adjacency.load_friend_graph(_adj(spark, base)))
@@ -140,16 +148,19 @@ def load_friend_graph_loose(spark: SparkSession, base: str) -> DataFrame:
     return adjacency.loose_listings(_adj(spark, base))
 
 
+@tidy
 def load_profiles(spark: SparkSession, base: str) -> DataFrame:
     """One typed profile per user id, the smallest line winning among duplicates."""
     return stage(_profiles(spark, base))
 
 
+@tidy
 def rejected_adjacency_lines(spark: SparkSession, base: str) -> DataFrame:
     """Friend-list lines that lose data under the strict reading, with a reason."""
     return stage(adjacency.rejected_adjacency_lines(_adj(spark, base)))
 
 
+@tidy
 def rejected_profile_lines(spark: SparkSession, base: str) -> DataFrame:
     """Profile lines that cannot give a complete profile, with a reason."""
     return stage(profiles.rejected_profile_lines(_prof(spark, base)))
@@ -195,6 +206,7 @@ def invert_edges(spark: SparkSession, base: str) -> DataFrame:
     return graph.invert_edges(adjacency.loose_listings(_adj(spark, base)))
 
 
+@tidy
 def two_way_friendships(spark: SparkSession, base: str) -> DataFrame:
     """The friendship table: pairs in which each user lists the other."""
     return stage(graph.two_way_friendships(_edges(spark, base)))
@@ -212,27 +224,32 @@ def friendship_growth(spark: SparkSession, base: str) -> DataFrame:
     return graph.friendship_growth(graph.two_way_friendships(earlier), graph.two_way_friendships(now))
 
 
+@tidy
 def mutual_friends_changes(spark: SparkSession, base: str) -> DataFrame:
     """Shared friends that each pair gained and lost between the earlier export and the current one."""
     earlier = stage(adjacency.friend_edges(landing.read_table(spark, base, landing.PRIOR_ADJACENCY)))
     return changes.mutual_friends_changes(earlier, _edges(spark, base))
 
 
+@tidy
 def friend_circles(spark: SparkSession, base: str) -> DataFrame:
     """Each user's circle of people who are mostly friends with each other."""
     return circles.friend_circles(graph.two_way_friendships(adjacency.friend_edges(_adj(spark, base))))
 
 
+@tidy
 def friendship_cores(spark: SparkSession, base: str) -> DataFrame:
     """How tightly knit the closest group around each friendship is."""
     return cores.friendship_cores(graph.two_way_friendships(adjacency.friend_edges(_adj(spark, base))))
 
 
+@tidy
 def shared_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Shared friends of every friendship in long form: one row per pair and friend."""
     return graph.shared_candidates(_edges(spark, base))
 
 
+@tidy
 def pair_friend_lists(spark: SparkSession, base: str) -> DataFrame:
     """Every friendship with both users' full friend lists side by side."""
     adj = _adj(spark, base)
@@ -240,43 +257,51 @@ def pair_friend_lists(spark: SparkSession, base: str) -> DataFrame:
     return graph.pair_friend_lists(adjacency.load_friend_graph(adj), graph.two_way_friendships(edges))
 
 
+@tidy
 def friendship_support(spark: SparkSession, base: str) -> DataFrame:
     """Shared-friend count of every friendship, zero included."""
     return graph.friendship_support(_edges(spark, base))
 
 
+@tidy
 def sort_by_pair_key(spark: SparkSession, base: str) -> DataFrame:
     """The mutual-friends lines numbered in the text order of their pair key."""
     return ranking.sort_by_pair_key(mutual_friends(spark, base), "mutual_friends")
 
 
+@tidy
 def user_degrees(spark: SparkSession, base: str) -> DataFrame:
     """Per user: friends listed, times listed, two-way friends and one-way listings."""
     adj = _adj(spark, base)
     return graph.user_degrees(stage(adjacency.friend_edges(adj)), adjacency.listing_users(adj))
 
 
+@tidy
 def degree_distribution(spark: SparkSession, base: str) -> DataFrame:
     """How many users have each number of two-way friends."""
     return graph.degree_distribution(user_degrees(spark, base))
 
 
+@tidy
 def most_listed_users(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` users whom the most others list as a friend."""
     top = ranking.top_k(user_degrees(spark, base), "listed_by", k, ["user_id"])
     return top.select(F.col("position").cast("int"), "user_id", "listed_by", "two_way")
 
 
+@tidy
 def triangle_count(spark: SparkSession, base: str) -> DataFrame:
     """Number of triangles of two-way friendships."""
     return graph.triangle_count(_edges(spark, base))
 
 
+@tidy
 def triangles_per_user(spark: SparkSession, base: str) -> DataFrame:
     """Triangles of two-way friendships each user belongs to."""
     return graph.triangles_per_user(_edges(spark, base))
 
 
+@tidy
 def local_clustering(spark: SparkSession, base: str) -> DataFrame:
     """Share of pairs of a user's friends who are friends themselves."""
     adj = _adj(spark, base)
@@ -285,11 +310,13 @@ def local_clustering(spark: SparkSession, base: str) -> DataFrame:
     return graph.local_clustering(degrees, graph.triangles_per_user(edges))
 
 
+@tidy
 def mutual_count_histogram(spark: SparkSession, base: str) -> DataFrame:
     """How many friendships share each number of friends."""
     return graph.mutual_count_histogram(friendship_support(spark, base))
 
 
+@tidy
 def connected_components(spark: SparkSession, base: str) -> DataFrame:
     """Each user's group of users linked by chains of friendships (smallest id labels it)."""
     shared_folder(spark)
@@ -300,6 +327,7 @@ def connected_components(spark: SparkSession, base: str) -> DataFrame:
     return traversal.connected_components(nodes, directed)
 
 
+@tidy
 def friend_hops_from_user(spark: SparkSession, base: str, source: int = DEFAULT_USER) -> DataFrame:
     """Fewest friendships from ``source`` to every user reachable from them."""
     shared_folder(spark)
@@ -330,12 +358,14 @@ def user_ages(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     return _ages(spark, base, as_of)
 
 
+@tidy
 def mutual_friend_labels(spark: SparkSession, base: str) -> DataFrame:
     """Shared friends of every friendship with their profile labels."""
     shared = graph.shared_candidates(_edges(spark, base))
     return people.lookup_labels(shared, _profiles(spark, base), "mutual_id").select(A, B, "mutual_id", "label")
 
 
+@tidy
 def mutual_friends_of_user(spark: SparkSession, base: str, user: int = DEFAULT_USER) -> DataFrame:
     """For one ``user``: each friend they share friends with, and those friends' labels."""
     return social.mutual_friends_of_user(mutual_friend_labels(spark, base), user)
@@ -371,6 +401,7 @@ def tagged_user_records(spark: SparkSession, base: str, as_of: str = AS_OF) -> D
     return people.tagged_user_records(adjacency.loose_listings(_adj(spark, base)), _ages(spark, base, as_of))
 
 
+@tidy
 def same_city_friend_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of each user's two-way friends who live in the same city."""
     return social.same_city_friend_share(two_way_friendships(spark, base), _profiles(spark, base))
@@ -382,6 +413,7 @@ def friend_birthdays(spark: SparkSession, base: str, as_of: str = AS_OF, days: i
     return social.friend_birthdays(friends, _profiles(spark, base), as_of, days)
 
 
+@tidy
 def friendships_between_cities(spark: SparkSession, base: str) -> DataFrame:
     """Two-way friendships between every pair of (normalised) cities."""
     return social.friendships_between_cities(two_way_friendships(spark, base), _profiles(spark, base))
@@ -392,6 +424,7 @@ def avg_friend_age_by_state(spark: SparkSession, base: str, as_of: str = AS_OF)
     return social.avg_friend_age_by_state(avg_friend_age(spark, base, as_of), _profiles(spark, base))
 
 
+@tidy
 def friend_age_gaps(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Two-way friendships per age difference between the friends."""
     return social.friend_age_gaps(two_way_friendships(spark, base), _ages(spark, base, as_of))
@@ -400,6 +433,7 @@ def friend_age_gaps(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataF
 # -- the four reports written as text ----------------------------------------
 
 
+@tidy
 def report_batch(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Run the four reports into a new output root under the shared folder."""
     return batch.run_reports(
@@ -411,6 +445,7 @@ def report_batch(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFram
     )
 
 
+@tidy
 def strict_reports(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Run the four reports, refusing each whose input has a bad id."""
     return batch.run_strict_reports(
@@ -425,11 +460,13 @@ def strict_reports(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFr
 # -- estimates ------------------------------------------------------------------
 
 
+@tidy
 def approx_triangle_count(spark: SparkSession, base: str) -> DataFrame:
-    """Triangle count from a hash sample of friendships (exact on small graphs)."""
+    """Number of triangles, for graphs of any size."""
     return estimate.approx_triangle_count(_edges(spark, base))
 
 
+@tidy
 def approx_friends_of_friends(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of people within two friendships of each user."""
     return estimate.approx_friends_of_friends(two_way_friendships(spark, base))
@@ -440,6 +477,7 @@ def approx_median_friend_age(spark: SparkSession, base: str, as_of: str = AS_OF)
     return estimate.approx_median_friend_age(friend_ages(spark, base, as_of))
 
 
+@tidy
 def approx_top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Ten friendships with (close to) the most shared friends, counts exact."""
     return estimate.approx_top_mutual_pairs(_edges(spark, base), k)
@@ -448,16 +486,19 @@ def approx_top_mutual_pairs(spark: SparkSession, base: str, k: int = 10) -> Data
 # -- discovery ------------------------------------------------------------------
 
 
+@tidy
 def similar_friend_sets(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of users whose friend lists overlap strongly (Jaccard >= 0.5)."""
     return discovery.similar_friend_sets(_edges(spark, base))
 
 
+@tidy
 def link_prediction(spark: SparkSession, base: str) -> DataFrame:
     """Scores of pending one-way listings: how likely each is to become a friendship."""
     return discovery.link_scores(_edges(spark, base))
 
 
+@tidy
 def age_imputation(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Ages predicted for users without a birth date; ids ending in 0 are held out."""
     adj = _adj(spark, base)
@@ -467,6 +508,7 @@ def age_imputation(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFr
     return discovery.impute_ages(graph.two_way_friendships(edges), labels, nodes, F.col("user_id") % 10 == 0)
 
 
+@tidy
 def friend_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Top ``k`` people each user does not list yet, by two-way friends in common."""
     adj = _adj(spark, base)
