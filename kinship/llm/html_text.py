@@ -219,6 +219,7 @@ def _aligned(batches):
         yield pa.RecordBatch.from_arrays([rows.column("host"), rows.column("tree"), matched], ["host", "tree", "matched"])
 
 
+@tidy
 def template_places(parsed: DataFrame) -> DataFrame:
     """For each host, the blocks (``template``: path and text hash) that fill their place on nearly all of its pages.
 
@@ -237,7 +238,6 @@ def template_places(parsed: DataFrame) -> DataFrame:
     return blocks.groupBy("host").agg(F.collect_set(F.struct("path", "text")).alias("template"))
 
 
-@tidy
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
     """Main text of every page: ``key``, ``url``, ``text`` and ``n_chars`` (code points).
 
