@@ -7,6 +7,11 @@ anything is written, and write each report as text in its own line layout.
 * ``run_reports`` reads landing tables and returns the number of lines of each report.
 * ``run_text_reports`` reads text files and returns every line written.
 * ``run_strict_reports`` refuses a report whose input has a bad id.
+
+Two more write text files of another kind, also to new folders only:
+
+* ``run_export`` writes friend lists and profiles for programs that read 32-bit ids.
+* ``run_erasure`` writes archived friend lists without the accounts closed since.
 """
 
 from __future__ import annotations
@@ -16,11 +21,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinship.operators.erasure import closed_accounts, erase_accounts
+from kinship.operators.export import numbered_lines, numbered_users, people_with_birth_dates
 from kinship.plans import reports
+from kinship.session import stage
 from kinship.sources import strict
-from kinship.sources.text import read_lines, write_results
+from kinship.sources.text import read_lines, write_lines, write_results
 
 REPORTS = ["mutual_friends", "top_mutual_pairs", "mutual_friend_details", "lowest_avg_friend_age"]
+EXPORTS = ["friends", "profiles"]
 TOP_LISTS = ["top_mutual_pairs", "lowest_avg_friend_age"]
 
 
@@ -30,9 +39,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def new_folders(spark: SparkSession, output_root: str) -> dict[str, str]:
-    """The folder of each report under ``output_root``; fails if one of them exists."""
-    targets = {name: f"{output_root.rstrip('/')}/{name}" for name in REPORTS}
+def new_folders(spark: SparkSession, output_root: str, names: list[str] = REPORTS) -> dict[str, str]:
+    """The folder of each of ``names`` under ``output_root``; fails if one of them exists."""
+    targets = {name: f"{output_root.rstrip('/')}/{name}" for name in names}
     if taken := [path for path in targets.values() if _exists(spark, path)]:
         raise FileExistsError(f"output folders already exist: {taken}")
     return targets
@@ -98,3 +107,37 @@ def run_strict_reports(
     rows = _row_counts(spark, accepted)
     return spark.createDataFrame([(name, bad[name], rows.get(name)) for name in REPORTS], "report string, bad_lines bigint, rows bigint")
 
+
+def run_export(friendships: DataFrame, profiles: DataFrame, output_root: str) -> DataFrame:
+    """Write friend lists and profiles with users numbered from 1; return ``file, user_id, line``.
+
+    ``friends`` and ``profiles`` under ``output_root`` get the lines as text, and ``numbers`` the
+    table of ``position`` and ``user_id``. Only friends who both have a birth date are exported.
+    """
+    spark = friendships.sparkSession
+    targets = new_folders(spark, output_root, [*EXPORTS, "numbers"])
+    pairs, people = people_with_birth_dates(friendships, profiles)
+    pairs = stage(pairs)
+    numbered_users(pairs).write.parquet(targets["numbers"])
+    lines = stage(numbered_lines(pairs, people, spark.read.parquet(targets["numbers"])))
+    for name in EXPORTS:
+        write_lines(lines.where(F.col("file") == name), "line", targets[name])
+    return lines
+
+
+def run_erasure(archive: DataFrame, lines: DataFrame, profiles: DataFrame, output_root: str) -> DataFrame:
+    """Write the ``archive`` of friend-list lines without closed accounts; return ``line_id, source_file, line``.
+
+    The lines go to ``lines`` under ``output_root``, in one folder for each source file. ``counts``
+    gets one row: how many ``accounts``, whole ``lines`` and single ``listings`` were erased.
+    """
+    targets = new_folders(archive.sparkSession, output_root, ["lines", "counts"])
+    closed = stage(closed_accounts(archive, lines, profiles))
+    rows = stage(erase_accounts(archive, closed))
+    lines_gone, listings_gone = rows.agg(F.count_if("dropped"), F.sum(F.when(F.col("dropped"), 0).otherwise(F.col("erased")))).first()
+    counts = [(closed.count(), lines_gone, listings_gone or 0)]
+    archive.sparkSession.createDataFrame(counts, "accounts bigint, lines bigint, listings bigint").write.parquet(targets["counts"])
+    left = rows.where(~F.col("dropped")).select("line_id", "source_file", "line")
+    # Lines of one file go together to few tasks, but a large file is split.
+    left.select("source_file", "line").hint("rebalance", "source_file").write.partitionBy("source_file").text(targets["lines"])
+    return left

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import audit, changes, circles, cores, discovery, estimate, graph, people, ranking, recommend, social, traversal
+from kinship.operators import audit, changes, circles, cores, discovery, estimate, graph, people, ranking, reach, recommend, social, traversal
 from kinship.plans import batch, reports, resume
 from kinship.session import new_subfolder, shared_folder, stage, tidy
 from kinship.sources import adjacency, landing, profiles, saved
@@ -243,6 +243,18 @@ def friendship_cores(spark: SparkSession, base: str) -> DataFrame:
     return cores.friendship_cores(graph.two_way_friendships(adjacency.friend_edges(_adj(spark, base))))
 
 
+@tidy
+def campaign_seeds(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """``k`` accounts to spread an announcement, so that many users hear it from a friend."""
+    return reach.campaign_seeds(two_way_friendships(spark, base), k)
+
+
+@tidy
+def reach_by_distance(spark: SparkSession, base: str) -> DataFrame:
+    """How many pairs of users are within one, two, three and more friendships of each other."""
+    return reach.reach_by_distance(two_way_friendships(spark, base))
+
+
 @tidy
 def shared_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Shared friends of every friendship in long form: one row per pair and friend."""
@@ -457,6 +469,22 @@ def strict_reports(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFr
     )
 
 
+# -- text files for others and for the archive --------------------------------
+
+
+@tidy
+def legacy_export(spark: SparkSession, base: str) -> DataFrame:
+    """Friend lists and profiles as text files for programs that read 32-bit ids and cut addresses at colons."""
+    return batch.run_export(two_way_friendships(spark, base), stage(_profiles(spark, base)), new_subfolder(spark, "export"))
+
+
+@tidy
+def erase_closed_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The archived earlier friend lists without accounts that have closed since."""
+    archive = landing.read_table(spark, base, landing.PRIOR_ADJACENCY)
+    return batch.run_erasure(archive, _adj(spark, base), _profiles(spark, base), new_subfolder(spark, "archive"))
+
+
 # -- estimates ------------------------------------------------------------------
 
 

@@ -652,6 +652,45 @@ SELECT 'saved_friend_ages', line_id, issue FROM age_issues WHERE issue IS NOT NU
 """
 
 # Query name -> reference SQL, for the queries whose result SQL can state.
+LEGACY_EXPORT_SQL = _with(_GRAPH, _PROFILES) + r"""
+, born AS (SELECT * FROM profiles WHERE dob IS NOT NULL),
+pairs AS (SELECT f.* FROM friends f JOIN born a ON a.user_id = f.user_a JOIN born b ON b.user_id = f.user_b),
+ends AS (SELECT user_a AS user_id, user_b AS friend_id FROM pairs UNION ALL SELECT user_b, user_a FROM pairs),
+numbers AS (SELECT user_id, row_number() OVER (ORDER BY user_id) AS n FROM (SELECT DISTINCT user_id FROM ends))
+SELECT 'friends' AS file, e.user_id, u.n || chr(9) || string_agg(CAST(f.n AS VARCHAR), ',' ORDER BY f.n) AS line
+FROM ends e JOIN numbers u ON u.user_id = e.user_id JOIN numbers f ON f.user_id = e.friend_id
+GROUP BY e.user_id, u.n
+UNION ALL
+SELECT 'profiles', user_id,
+       n || ',' || regexp_replace(coalesce(name, '') || ',,' || coalesce(street, '') || ',' || coalesce(city, '')
+                                  || ',' || coalesce(state, ''), '[:\r]', ' ', 'g') || ',,,,' || strftime(dob, '%m/%d/%Y')
+FROM numbers JOIN born USING (user_id)
+"""
+
+_ALL_IDS = r"""
+SELECT DISTINCT CAST(regexp_extract(tok, '[0-9]+') AS BIGINT) AS id
+FROM (SELECT unnest(string_split_regex(regexp_replace(line, '^' || chr(65279), ''), '[\t,]')) AS tok FROM adjacency_lines)
+WHERE regexp_full_match(tok, '[\x00-\x20]*[0-9]{1,18}[\x00-\x20]*')
+"""
+
+ERASE_CLOSED_ACCOUNTS_SQL = _with(_PROFILES) + f"""
+, closed AS ({_ALL_IDS.replace("adjacency_lines", "prior_adjacency_lines")}
+             EXCEPT ({_ALL_IDS} UNION SELECT user_id FROM profiles)),""" + r"""
+heads AS (SELECT *, regexp_extract(line, '^' || chr(65279) || '?[\x00-\x20]*') AS head FROM prior_adjacency_lines),
+cores AS (SELECT *, regexp_replace(substr(line, length(head) + 1), '[\x00-\x20]+$', '') AS core FROM heads),
+fields AS (SELECT line_id, unnest(string_split(core, chr(9))) AS field, generate_subscripts(string_split(core, chr(9)), 1) AS i FROM cores),
+pieces AS (SELECT line_id, i, unnest(string_split(field, ',')) AS tok, generate_subscripts(string_split(field, ','), 1) AS j FROM fields),
+marked AS (
+  SELECT line_id, i, j, tok, c.id IS NOT NULL AS gone
+  FROM pieces LEFT JOIN closed c
+  ON c.id = CASE WHEN regexp_full_match(tok, '[\x00-\x20]*[0-9]{1,18}[\x00-\x20]*') THEN CAST(regexp_extract(tok, '[0-9]+') AS BIGINT) END),
+kept AS (SELECT line_id, i, coalesce(string_agg(tok, ',' ORDER BY j) FILTER (WHERE NOT gone), '') AS field,
+                bool_or(gone AND i = 1 AND j = 1) AS closed_user FROM marked GROUP BY line_id, i),
+lines AS (SELECT line_id, string_agg(field, chr(9) ORDER BY i) AS core, bool_or(closed_user) AS closed_user FROM kept GROUP BY line_id)
+SELECT c.line_id, c.source_file, c.head || l.core || substr(c.line, length(c.head) + length(c.core) + 1) AS line
+FROM cores c LEFT JOIN lines l USING (line_id) WHERE NOT coalesce(l.closed_user, false)
+"""
+
 REFERENCE_SQL = {
     "mutual_friends": MUTUAL_FRIENDS_SQL,
     "top_mutual_pairs": TOP_MUTUAL_PAIRS_SQL,
@@ -707,4 +746,6 @@ REFERENCE_SQL = {
     "friend_recommendations": FRIEND_RECOMMENDATIONS_SQL,
     "file_arrival_summary": FILE_ARRIVAL_SUMMARY_SQL,
     "audit_saved_results": AUDIT_SAVED_RESULTS_SQL,
+    "legacy_export": LEGACY_EXPORT_SQL,
+    "erase_closed_accounts": ERASE_CLOSED_ACCOUNTS_SQL,
 }
