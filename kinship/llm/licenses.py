@@ -24,6 +24,9 @@ NOT_BEFORE_WORD = rb"(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])"
 # Phrases whose every place counts, with the label each one gives.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# What may follow the name of a Creative Commons license.
+CC_PORT = "(?: [1-4] [05])?(?: international| unported| generic)?"
+
 # License names as they are written: label, gate keyword, pattern of the name.
 # A space in a pattern stands for any run of characters between two words.
 NAMES = [
@@ -37,19 +40,19 @@ NAMES = [
     ("artistic-2.0", "artistic", "artistic(?: licen[cs]e)? 2 0"),
     ("artistic", "artistic", "artistic"),
     ("beerware", "beer", "beer ?ware"),
-    ("bsd-2-clause", "bsd", "(?:2 clause|simplified|freebsd) bsd"),
-    ("bsd-3-clause", "bsd", "(?:3 clause|new|revised|modified) bsd"),
-    ("bsd-4-clause", "bsd", "(?:4 clause|original) bsd"),
+    ("bsd-2-clause", "bsd", "(?:(?:2 clause|two clause|simplified|freebsd) bsd|bsd (?:2|two) clause)"),
+    ("bsd-3-clause", "bsd", "(?:(?:3 clause|three clause|new|revised|modified) bsd|bsd (?:3|three) clause)"),
+    ("bsd-4-clause", "bsd", "(?:(?:4 clause|four clause|original) bsd|bsd (?:4|four) clause)"),
     ("bsd", "bsd", "bsd"),
     ("bsl-1.0", "boost", "boost software"),
     ("busl-1.1", "business source", "business source"),
     ("bzip2", "bzip2", "bzip2"),
-    ("cc-by-nc-nd", "commercial", "creative commons attribution non ?commercial no ?deriv(?:ative)?s?"),
-    ("cc-by-nc-sa", "commercial", "creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "commercial", "creative commons attribution non ?commercial"),
-    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(?:ative)?s?"),
-    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike"),
-    ("cc-by", "creative commons", "creative commons attribution"),
+    ("cc-by-nc-nd", "commercial", "creative commons attribution non ?commercial no ?deriv(?:ative)?s?" + CC_PORT),
+    ("cc-by-nc-sa", "commercial", "creative commons attribution non ?commercial share ?alike" + CC_PORT),
+    ("cc-by-nc", "commercial", "creative commons attribution non ?commercial" + CC_PORT),
+    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(?:ative)?s?" + CC_PORT),
+    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike" + CC_PORT),
+    ("cc-by", "creative commons", "creative commons attribution" + CC_PORT),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?"),
     ("cddl-1.0", "common development", "common development and distribution"),
     ("cecill-2.1", "cecill", "cecill"),
@@ -62,7 +65,9 @@ NAMES = [
     ("gfdl-1.3", "free documentation", "(?:gnu )?free documentation"),
     ("gpl-2.0", "general public", "(?:gnu )?general public licen[cs]e(?: version| v)? 2(?: 0)?"),
     ("gpl-3.0", "general public", "(?:gnu )?general public licen[cs]e(?: version| v)? 3(?: 0)?"),
-    ("gpl", "gpl", "(?:gnu )?gpl(?: ?v?[123](?: 0)?)?"),
+    ("gpl-2.0", "gpl", "(?:gnu )?gpl(?: version)? ?v?2(?: 0)?"),
+    ("gpl-3.0", "gpl", "(?:gnu )?gpl(?: version)? ?v?3(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
     ("hpnd", "historical permission", "historical permission notice and disclaimer"),
     ("icu", "icu", "icu"),
     ("ijg", "independent jpeg", "independent jpeg group"),
@@ -103,14 +108,36 @@ NAMES = [
     ("zpl-2.1", "zope", "zope public"),
 ]
 
+# After "under" and a name that doesn't say license itself: the word license, or the end of the
+# phrase. "Under python rule" is no license.
+NAMED = r"(?:(?: public)? licen[cs]e(?: version [0-9](?: [0-9])?)?|(?=[\x20\t]*(?:[^a-z0-9\x20\t\x80-\xff]|$|(?:and|or|with|unless|except|see|which)\b)))"
+SELF_NAMED = "(?:(?: public)? licen[cs]e)?(?: version [0-9](?: [0-9])?)?"
+
 # Ways to state a license: strength (smaller is stronger), weight, gate keyword, pattern around the name.
 FORMS = [
     (0, 1.0, "spdx", "spdx licen[cs]e identifier {id}"),
-    (1, 0.95, "under", "(?:licen[cs]ed|released|distributed|published|provided|available|covered|redistributed) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{name}(?: public)?(?: licen[cs]e)?(?: version [0-9](?: [0-9])?)?"),
+    (1, 0.95, "under", "(?:licen[cs]ed|released|distributed|published|provided|available|covered|redistributed) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{name}{end}"),
     (1, 0.9, "subject to", "subject to (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{name} licen[cs]e"),
     (2, 0.7, "licen", "{name} licen[cs]e(?: version [0-9](?: [0-9])?)?"),
 ]
 
+# Titles whose version stands after the word license, wherever they are named.
+TITLES = [
+    ("agpl-3.0", "affero", "(?:gnu )?affero general public licen[cs]e(?: version)? ?v? ?3(?: 0)?"),
+    ("apache-1.1", "apache", "apache(?: software)? licen[cs]e(?: version)? ?v? ?1 1"),
+    ("apache-2.0", "apache", "apache(?: software)? licen[cs]e(?: version)? ?v? ?2(?: 0)?"),
+    ("artistic-2.0", "artistic", "artistic licen[cs]e(?: version)? ?v? ?2(?: 0)?"),
+    ("bsl-1.0", "boost", "boost software licen[cs]e(?: version)? ?v? ?1 0"),
+    ("epl-1.0", "eclipse", "eclipse public licen[cs]e(?: version)? ?v? ?1(?: 0)?"),
+    ("epl-2.0", "eclipse", "eclipse public licen[cs]e(?: version)? ?v? ?2(?: 0)?"),
+    ("gpl-2.0", "general", "(?:gnu )?general public licen[cs]e(?: version)? ?v? ?2(?: 0)?"),
+    ("gpl-3.0", "general", "(?:gnu )?general public licen[cs]e(?: version)? ?v? ?3(?: 0)?"),
+    ("lgpl-2.1", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version)? ?v? ?2 1"),
+    ("lgpl-3.0", "lesser", "(?:gnu )?lesser general public licen[cs]e(?: version)? ?v? ?3(?: 0)?"),
+    ("mpl-1.1", "mozilla", "mozilla public licen[cs]e(?: version)? ?v? ?1 1"),
+    ("mpl-2.0", "mozilla", "mozilla public licen[cs]e(?: version)? ?v? ?2(?: 0)?"),
+]
+
 # Sentences that stand only in one license text or family.
 CLAUSES = [
     ("mit", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -142,13 +169,15 @@ def _pattern(text: str) -> re.Pattern:
 
 
 def signature_rules() -> list[Rule]:
-    """Every license name in every form, then the distinctive clauses."""
+    """Every license name in every form, then the titles with a version and the distinctive clauses."""
     rules = []
     for label, keyword, name in NAMES:
         spdx = re.sub("[^a-z0-9]+", " ", label)
         for strength, weight, gate, form in FORMS:
             gates = (gate.encode(),) if "{id}" in form else (gate.encode(), keyword.encode())
-            rules.append(Rule(label, strength, weight, gates, _pattern(form.format(name=name, id=spdx))))
+            end = SELF_NAMED if "licen" in name else NAMED
+            rules.append(Rule(label, strength, weight, gates, _pattern(form.format(name=name, id=spdx, end=end))))
+    rules += [Rule(label, 1, 0.8, (b"licen", gate.encode()), _pattern(text)) for label, gate, text in TITLES]
     rules += [Rule(label, 1, 0.9, (gate.encode(),), _pattern(text)) for label, gate, text in CLAUSES]
     return rules
 
