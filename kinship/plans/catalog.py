@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinship.operators import audit, changes, circles, cores, discovery, estimate, graph, people, ranking, reach, recommend, social, traversal
+from kinship.operators import audit, changes, circles, cores, discovery, estimate, graph, nearby, people, ranking, reach, recommend, social, traversal
 from kinship.plans import batch, reports, resume
 from kinship.session import new_subfolder, shared_folder, stage, tidy
 from kinship.sources import adjacency, landing, profiles, saved
@@ -255,6 +255,12 @@ def reach_by_distance(spark: SparkSession, base: str) -> DataFrame:
     return reach.reach_by_distance(two_way_friendships(spark, base))
 
 
+@tidy
+def nearby_users(spark: SparkSession, base: str) -> DataFrame:
+    """For every user, the people closest to them through all chains of friendships."""
+    return nearby.nearby_users(two_way_friendships(spark, base))
+
+
 @tidy
 def shared_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Shared friends of every friendship in long form: one row per pair and friend."""
