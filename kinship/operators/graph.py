@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinship.session import stage, tidy
+
 A, B = "user_a", "user_b"
 
 
@@ -219,9 +221,25 @@ def triangle_rows(edges: DataFrame) -> DataFrame:
     return shared_neighbours(pairs, directed)
 
 
+@tidy
 def triangle_count(edges: DataFrame) -> DataFrame:
-    """One row: the number of triangles of two-way friendships."""
-    return triangle_rows(edges).agg((F.count(F.lit(1)) / 3).cast("bigint").alias("triangles"))
+    """One row: the number of triangles of two-way friendships.
+
+    Every friendship points from the user with fewer friends to the one with more (ties
+    by id). A triangle then has one user who points at both others, and is found there
+    once. Nobody points at more than sqrt(2 * friendships) users, hubs least of all.
+    """
+    directed = both_directions(two_way_friendships(edges))
+    degrees = out_degrees(directed)
+    ends = directed.join(degrees, "user_id").select("user_id", "friend_id", F.struct("deg", "user_id").alias("low"))
+    ranked = ends.join(degrees.toDF("friend_id", "friend_deg"), "friend_id")
+    ranked = ranked.withColumn("high", F.struct(F.col("friend_deg").alias("deg"), F.col("friend_id").alias("user_id")))
+    upward = stage(ranked.where("low < high").select("user_id", "friend_id", F.col("high.deg").alias("deg")))
+    one, other = upward.toDF("user_id", "x", "x_deg"), upward.toDF("user_id", "y", "y_deg")
+    wedges = one.join(other, "user_id").where("x_deg < y_deg or (x_deg = y_deg and x < y)").select("x", "y")
+    return wedges.join(upward.select(F.col("user_id").alias("x"), F.col("friend_id").alias("y")), ["x", "y"]).agg(
+        F.count(F.lit(1)).alias("triangles")
+    )
 
 
 def triangles_per_user(edges: DataFrame) -> DataFrame:

@@ -101,9 +101,9 @@ def lowest_avg_age_resume(spark: SparkSession, base: str, k: int = 15) -> DataFr
 
     The number of skipped lines is stored beside the report.
     """
-    lines = landing.read_table(spark, base, landing.SAVED_FRIEND_AGES)
-    resume.skipped_friend_age_lines(lines).write.parquet(new_subfolder(spark, "skipped_friend_age_lines"))
-    return _reported(spark, resume.lowest_avg_age_resume(lines, _prof(spark, base), k), "lowest_avg_friend_age")
+    sums = stage(resume.saved_age_sums(landing.read_table(spark, base, landing.SAVED_FRIEND_AGES)))
+    resume.skipped_friend_age_lines(sums).write.parquet(new_subfolder(spark, "skipped_friend_age_lines"))
+    return _reported(spark, resume.lowest_avg_age_resume(sums, _prof(spark, base), k), "lowest_avg_friend_age")
 
 
 def read_saved_pair_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -118,7 +118,7 @@ def read_saved_friend_ages(spark: SparkSession, base: str) -> DataFrame:
 
 def saved_avg_friend_age(spark: SparkSession, base: str) -> DataFrame:
     """Each user's mean friend age as the stopped run's saved output gives it."""
-    return resume.saved_avg_friend_age(landing.read_table(spark, base, landing.SAVED_FRIEND_AGES))
+    return resume.saved_avg_friend_age(resume.saved_age_sums(landing.read_table(spark, base, landing.SAVED_FRIEND_AGES)))
 
 
 def avg_age_change(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

@@ -15,15 +15,14 @@ from kinship.functions.parsing import truncated_div
 from kinship.operators import people, ranking
 from kinship.sources import profiles
 from kinship.sources.landing import committed_lines
-from kinship.sources.saved import parse_friend_age_lines, parse_pair_count_lines, read_saved_friend_ages
+from kinship.sources.saved import parse_friend_age_lines, parse_pair_count_lines
 
 A, B = "user_a", "user_b"
 
 
 def rejected_saved_pairs(pair_lines: DataFrame) -> DataFrame:
     """Committed saved pair-count lines that do not parse: ``line_id, line``."""
-    parsed = parse_pair_count_lines(committed_lines(pair_lines))
-    return parsed.filter(~F.col("ok")).join(pair_lines.select("line_id", "line"), "line_id")
+    return parse_pair_count_lines(committed_lines(pair_lines), "line").filter(~F.col("ok")).select("line_id", "line")
 
 
 def top_pairs_resume(pair_lines: DataFrame, k: int = 10) -> DataFrame:
@@ -43,25 +42,34 @@ def top_pairs_resume(pair_lines: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def skipped_friend_age_lines(age_lines: DataFrame) -> DataFrame:
-    """One row: committed saved friend-age lines skipped for lack of id or age."""
+def saved_age_sums(age_lines: DataFrame) -> DataFrame:
+    """Per user of the committed saved lines: ``lines``, ``friends_counted`` (those with an age) and the ages' ``total``.
+
+    Lines without a valid user are counted under a null ``user_id``.
+    """
     parsed = parse_friend_age_lines(committed_lines(age_lines))
-    bad = F.col("user_id").isNull() | F.col("age").isNull()
-    return parsed.agg(F.count(F.when(bad, F.lit(1))).alias("skipped"))
+    return parsed.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("age").alias("friends_counted"), F.sum("age").alias("total")
+    )
+
+
+def skipped_friend_age_lines(sums: DataFrame) -> DataFrame:
+    """One row: saved friend-age lines ``skipped`` for lack of id or age, from ``saved_age_sums``."""
+    used = F.when(F.col("user_id").isNotNull(), F.col("friends_counted")).otherwise(0)
+    return sums.agg(F.coalesce(F.sum(F.col("lines") - used), F.lit(0)).alias("skipped"))
 
 
-def saved_avg_friend_age(age_lines: DataFrame) -> DataFrame:
-    """Per user, the truncated mean of the saved ages (identical lines each count)."""
-    rows = read_saved_friend_ages(age_lines).filter(F.col("age").isNotNull())
-    sums = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends_counted"), F.sum("age").alias("total"))
-    return sums.select(
+def saved_avg_friend_age(sums: DataFrame) -> DataFrame:
+    """Per user, the truncated mean of the saved ages (identical lines each count), from ``saved_age_sums``."""
+    known = sums.filter(F.col("user_id").isNotNull() & (F.col("friends_counted") > 0))
+    return known.select(
         "user_id", "friends_counted", truncated_div(F.col("total"), F.col("friends_counted")).alias("avg_age")
     )
 
 
-def lowest_avg_age_resume(age_lines: DataFrame, profile_lines: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` lowest saved mean friend ages, highest first, with addresses."""
-    chosen = ranking.bottom_k_reversed(saved_avg_friend_age(age_lines), "avg_age", k, ["user_id"])
+def lowest_avg_age_resume(sums: DataFrame, profile_lines: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` lowest saved mean friend ages, highest first, with addresses, from ``saved_age_sums``."""
+    chosen = ranking.bottom_k_reversed(saved_avg_friend_age(sums), "avg_age", k, ["user_id"])
     return people.with_addresses_of_top(chosen, profile_lines, profiles.load_profiles).select(
         F.col("position").cast("int"), "user_id", "address", F.col("avg_age").cast("bigint")
     )

@@ -65,11 +65,12 @@ def test_top_pairs_resume(spark):
 
 def test_saved_ages_and_resume(spark):
     lines = _saved(spark, AGES)
-    got = {r.user_id: (r.friends_counted, r.avg_age) for r in resume.saved_avg_friend_age(lines).collect()}
+    sums = resume.saved_age_sums(lines)
+    got = {r.user_id: (r.friends_counted, r.avg_age) for r in resume.saved_avg_friend_age(sums).collect()}
     assert got == {1: (3, 33)}
     read = {r.line_id: (r.user_id, r.age) for r in saved.read_saved_friend_ages(lines).collect()}
     assert read == {1: (1, 30), 2: (1, 30), 3: (1, 41), 4: (2, None)}
-    assert resume.skipped_friend_age_lines(lines).first().skipped == 2
+    assert resume.skipped_friend_age_lines(sums).first().skipped == 2
 
 
 def test_audit_saved_results(spark):
