@@ -8,7 +8,7 @@ anything is written, and write each report as text in its own line layout.
 * ``run_text_reports`` reads text files and returns every line written.
 * ``run_strict_reports`` refuses a report whose input has a bad id.
 
-Two more write text files of another kind, also to new folders only:
+Tables staged on the way are deleted at the end. Two more write text files of another kind, also to new folders only:
 
 * ``run_export`` writes friend lists and profiles for programs that read 32-bit ids.
 * ``run_erasure`` writes archived friend lists without the accounts closed since.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kinship.operators.erasure import closed_accounts, erase_accounts
 from kinship.operators.export import numbered_lines, numbered_users, people_with_birth_dates
 from kinship.plans import reports
-from kinship.session import stage
+from kinship.session import stage, tidy
 from kinship.sources import strict
 from kinship.sources.text import read_lines, write_lines, write_results
 
@@ -71,6 +71,7 @@ def _row_counts(spark: SparkSession, targets: dict[str, str]) -> dict[str, int]:
     return dict.fromkeys(targets, 0) | {r["report"]: r["count"] for r in counted}
 
 
+@tidy
 def run_reports(
     spark: SparkSession, adjacency_path: str, profile_path: str, output_root: str, as_of: str = reports.AS_OF
 ) -> DataFrame:
@@ -80,6 +81,7 @@ def run_reports(
     return spark.createDataFrame(list(_row_counts(spark, targets).items()), "report string, rows bigint")
 
 
+@tidy
 def run_text_reports(
     spark: SparkSession, friends_path: str, profiles_path: str, output_root: str, as_of: str = reports.AS_OF
 ) -> DataFrame:
@@ -89,6 +91,7 @@ def run_text_reports(
     return report_lines(spark, targets)
 
 
+@tidy
 def run_strict_reports(
     spark: SparkSession, adjacency_path: str, profile_path: str, output_root: str, as_of: str = reports.AS_OF
 ) -> DataFrame:
@@ -108,6 +111,7 @@ def run_strict_reports(
     return spark.createDataFrame([(name, bad[name], rows.get(name)) for name in REPORTS], "report string, bad_lines bigint, rows bigint")
 
 
+@tidy
 def run_export(friendships: DataFrame, profiles: DataFrame, output_root: str) -> DataFrame:
     """Write friend lists and profiles with users numbered from 1; return ``file, user_id, line``.
 
@@ -125,6 +129,7 @@ def run_export(friendships: DataFrame, profiles: DataFrame, output_root: str) ->
     return lines
 
 
+@tidy
 def run_erasure(archive: DataFrame, lines: DataFrame, profiles: DataFrame, output_root: str) -> DataFrame:
     """Write the ``archive`` of friend-list lines without closed accounts; return ``line_id, source_file, line``.
 
