@@ -11,6 +11,9 @@ others. Larger ones, as thousands of edited copies make, are never compared in
 pairs: two fingerprints differ in at most two bits exactly when some value lies
 within one bit of both, so their members are grouped by the 65 values within one
 bit of them, of which none has more than 65 members.
+
+Joins are merge joins, as every table here grows with the corpus: a broadcast would
+pass it whole through the driver.
 """
 
 from __future__ import annotations
@@ -132,7 +135,8 @@ def candidates(values: DataFrame, parts: list[tuple[list[int], int]]) -> DataFra
         flips = [F.lit((1 << b) - ((b == 63) << 64)) for b in part] if threshold else []
         probes += [F.struct(F.lit(i).alias("part"), own.bitwiseXOR(flip).alias("value")) for flip in (F.lit(0), *flips)]
     probed = values.select("fingerprint", "doc", F.explode(F.array(*probes)).alias("probe"))
-    return probed.join(probed.groupBy("probe").agg(F.count("*").alias("size")).where("size > 1"), "probe")
+    sizes = probed.groupBy("probe").agg(F.count("*").alias("size")).where("size > 1")
+    return probed.join(sizes.hint("merge"), "probe")
 
 
 def links(met: DataFrame) -> DataFrame:
@@ -163,5 +167,5 @@ def near_duplicates(docs: DataFrame, length: int = 3, key: str = "doc_id", text:
     values = stage(prints.where(F.col(key).isNotNull()).groupBy("fingerprint").agg(F.min(key).alias("doc")))
     met = stage(candidates(values, allocate(*bit_statistics(values))))
     roots = component_roots(links(met))
-    named = values.join(roots, F.col("doc") == F.col("node"), "left").select("fingerprint", F.coalesce("root", "doc").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select(key, "fingerprint", "component_id")
+    named = values.join(roots.hint("merge"), F.col("doc") == F.col("node"), "left").select("fingerprint", F.coalesce("root", "doc").alias("component_id"))
+    return prints.join(named.hint("merge"), "fingerprint", "left").select(key, "fingerprint", "component_id")

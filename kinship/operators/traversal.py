@@ -24,7 +24,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Each round hangs every node's larger neighbours, then its smaller ones,
     under the smallest neighbour (large-star and small-star). A chain of n
     nodes is flat after about log n rounds. Only minima are grouped, so a hub
-    is partially aggregated and its join partition can be split.
+    is partially aggregated and its join partition can be split. Joins are
+    merge joins, so that no round's table is broadcast through the driver.
     """
     u, v = edges.columns
     pairs = edges.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).where("u != v").distinct()
@@ -35,9 +36,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        hung = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        hung = both.join(lowest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = hung.groupBy("u").agg(F.min("v").alias("m"))
-        small = hung.join(lowest, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        small = hung.join(lowest.hint("merge"), "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         after = stage(small.where("e.u != e.m").select("e.u", F.col("e.m").alias("v")).distinct())
         discard(links)
         links, before = after, state

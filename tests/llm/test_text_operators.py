@@ -10,7 +10,9 @@ import re
 import pytest
 import xxhash
 
+from kinship import session
 from kinship.llm import decontamination, html_text, language_id, licenses, quality, recompression, sentencepiece, simhash, suffix_dedup, token_count
+from kinship.operators import traversal
 
 SCHEMA = "doc_id long, text string, lang string, doc string, anchors int"
 
@@ -102,6 +104,20 @@ def test_near_duplicates(docs, texts, small, monkeypatch):
     assert got == {i: (prints[i], group[i]) for i in prints}
 
 
+def test_near_duplicates_broadcast_no_table(docs, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return session.stage(df)
+
+    monkeypatch.setattr(simhash, "stage", noted)
+    monkeypatch.setattr(traversal, "stage", noted)
+    plans.append(simhash.near_duplicates.__wrapped__(docs)._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 3
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_token_counts_match_the_library(docs, texts):
     from tokenizers import Tokenizer
 
