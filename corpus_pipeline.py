@@ -25,8 +25,8 @@ def good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first.hint("merge"), "doc_id", "left_semi")  # as many ids as texts: no broadcast
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

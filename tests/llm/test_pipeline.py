@@ -38,3 +38,9 @@ def test_each_stage_takes_out_what_it_is_for(spark, data_dir, tmp_path):
     assert all(after[i].decoded == r.decoded for i, r in before.items())
     left = after[10**6 + 3].decoded
     assert own[:100] in left and passage not in left and len(left) < len(own) // 2 + 100
+
+
+def test_kept_ids_are_not_broadcast(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
