@@ -6,7 +6,9 @@ from __future__ import annotations
 from tests.inputs import make_lines
 from tests.test_graph_properties import brute, random_lines
 
+from kinship.operators import graph
 from kinship.plans import reports
+from kinship.sources import landing
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,3 +41,22 @@ def test_hub_split_keeps_results(spark):
     assert got == {p: ",".join(map(str, m)) for p, m in shared.items() if m}
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert "skew=true" in plan
+
+
+def joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {kind for kind in ("ShuffledHashJoin", "SortMergeJoin", "BroadcastHashJoin") if kind in plan}
+
+
+def test_pairs_of_a_hub_are_not_sorted_for_their_degrees(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (4, 1), (4, 3)], "user_id long, friend_id long")
+    summary = graph.pair_summary(edges)
+    assert joins(summary) == {"ShuffledHashJoin"}
+    assert sorted(map(tuple, summary.collect())) == [(1, 2, True, 2, 1, 2), (1, 3, False, 2, None, 2), (1, 4, False, None, 2, 2), (3, 4, False, None, 2, 2)]
+
+
+def test_no_task_parses_too_many_lines(spark, tmp_path, monkeypatch):
+    spark.range(1000).selectExpr("string(id) line").write.parquet(f"{tmp_path}/adjacency_lines.parquet")
+    monkeypatch.setattr(landing, "TASK_LINES", 50)
+    lines = landing.read_adjacency_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == 20 and lines.distinct().count() == 1000
