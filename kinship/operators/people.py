@@ -45,9 +45,12 @@ def user_ages(profiles: DataFrame, as_of: str) -> DataFrame:
 
 
 def friend_ages(listings: DataFrame, ages: DataFrame) -> DataFrame:
-    """Every listing whose friend has an age, with that age (repeats kept)."""
+    """Every listing whose friend has an age, with that age (repeats kept).
+
+    Listings stream past hashed ages, so those of a hub are not sorted in one task.
+    """
     a = ages.select(F.col("user_id").alias("friend_id"), "age")
-    return listings.join(a, "friend_id").select("user_id", "friend_id", "age")
+    return listings.join(a.hint("shuffle_hash"), "friend_id").select("user_id", "friend_id", "age")
 
 
 def avg_friend_age(friend_age_rows: DataFrame) -> DataFrame:

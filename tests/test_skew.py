@@ -6,7 +6,7 @@ from __future__ import annotations
 from tests.inputs import make_lines
 from tests.test_graph_properties import brute, random_lines
 
-from kinship.operators import graph
+from kinship.operators import graph, people
 from kinship.plans import reports
 from kinship.sources import landing
 
@@ -55,6 +55,13 @@ def test_pairs_of_a_hub_are_not_sorted_for_their_degrees(spark):
     assert sorted(map(tuple, summary.collect())) == [(1, 2, True, 2, 1, 2), (1, 3, False, 2, None, 2), (1, 4, False, None, 2, 2), (3, 4, False, None, 2, 2)]
 
 
+def test_listings_of_a_hub_are_not_sorted_for_their_ages(spark):
+    listings = spark.createDataFrame([(2, 1), (3, 1), (3, 1), (3, 9)], "user_id long, friend_id long")
+    rows = people.friend_ages(listings, spark.createDataFrame([(1, 40)], "user_id long, age long"))
+    assert joins(rows) == {"ShuffledHashJoin"}
+    assert sorted(map(tuple, rows.collect())) == [(2, 1, 40), (3, 1, 40), (3, 1, 40)]
+
+
 def test_no_task_parses_too_many_lines(spark, tmp_path, monkeypatch):
     spark.range(1000).selectExpr("string(id) line").write.parquet(f"{tmp_path}/adjacency_lines.parquet")
     monkeypatch.setattr(landing, "TASK_LINES", 50)
