@@ -18,12 +18,15 @@ A, B = "user_a", "user_b"
 
 
 def same_city_friend_share(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per user with a city: two-way friends with a city and the share in the same city."""
+    """Per user with a city: two-way friends with a city and the share in the same city.
+
+    Friendships stream past hashed cities, so those of a hub are not sorted in one task.
+    """
     cities = profiles.select("user_id", normalised_city().alias("city")).filter(F.col("city").isNotNull())
     directed = both_directions(friendships)
     mine = cities.select("user_id", F.col("city").alias("my_city"))
     theirs = cities.select(F.col("user_id").alias("friend_id"), F.col("city").alias("their_city"))
-    joined = directed.join(mine, "user_id").join(theirs, "friend_id")
+    joined = directed.join(mine.hint("shuffle_hash"), "user_id").join(theirs.hint("shuffle_hash"), "friend_id")
     per_user = joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("friends_with_city"),
         F.count(F.when(F.col("my_city") == F.col("their_city"), F.lit(1))).alias("same_city"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from tests.inputs import make_lines
 from tests.test_graph_properties import brute, random_lines
 
-from kinship.operators import graph, people
+from kinship.operators import graph, people, social
 from kinship.plans import reports
 from kinship.sources import landing
 
@@ -62,6 +62,13 @@ def test_listings_of_a_hub_are_not_sorted_for_their_ages(spark):
     assert sorted(map(tuple, rows.collect())) == [(2, 1, 40), (3, 1, 40), (3, 1, 40)]
 
 
+def test_friendships_of_a_hub_are_not_sorted_for_their_cities(spark):
+    friendships = spark.createDataFrame([(1, 2), (1, 3)], "user_a long, user_b long")
+    shares = social.same_city_friend_share(friendships, spark.createDataFrame([(1, "Rome"), (2, "rome"), (3, "Bonn")], "user_id long, city string"))
+    assert joins(shares) == {"ShuffledHashJoin"}
+    assert sorted(map(tuple, shares.collect())) == [(1, 2, 1, 0.5), (2, 1, 1, 1.0), (3, 1, 0, 0.0)]
+
+
 def test_no_task_parses_too_many_lines(spark, tmp_path, monkeypatch):
     spark.range(1000).selectExpr("string(id) line").write.parquet(f"{tmp_path}/adjacency_lines.parquet")
     monkeypatch.setattr(landing, "TASK_LINES", 50)
