@@ -6,7 +6,7 @@ from __future__ import annotations
 from tests.inputs import make_lines
 from tests.test_graph_properties import brute, random_lines
 
-from kinship.operators import graph, people, social
+from kinship.operators import discovery, graph, people, social
 from kinship.plans import reports
 from kinship.sources import landing
 
@@ -74,3 +74,10 @@ def test_no_task_parses_too_many_lines(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "TASK_LINES", 50)
     lines = landing.read_adjacency_lines(spark, str(tmp_path))
     assert lines.rdd.getNumPartitions() == 20 and lines.distinct().count() == 1000
+
+
+def test_pending_pairs_of_a_hub_are_not_sorted_for_their_degrees(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (3, 2), (2, 3), (1, 3)], "user_id long, friend_id long")
+    scores = discovery.link_scores(edges)
+    assert scores._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") >= 5
+    assert [tuple(r)[:5] for r in scores.collect()] == [(1, 3, 1, 1, 1.0)]
