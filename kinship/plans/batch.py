@@ -49,14 +49,12 @@ def new_folders(spark: SparkSession, output_root: str, names: list[str] = REPORT
 
 def write_reports(adjacency_lines: DataFrame, profile_lines: DataFrame, targets: dict[str, str], as_of: str) -> None:
     """Write the reports that ``targets`` names to its folders."""
-    jobs = {
-        "mutual_friends": lambda: reports.mutual_friends(adjacency_lines),
-        "top_mutual_pairs": lambda: reports.top_mutual_pairs(adjacency_lines),
-        "mutual_friend_details": lambda: reports.mutual_friend_details(adjacency_lines, profile_lines),
-        "lowest_avg_friend_age": lambda: reports.lowest_avg_friend_age(adjacency_lines, profile_lines, as_of),
-    }
+    by_age = "lowest_avg_friend_age"
+    found = reports.shared_friend_reports(adjacency_lines, profile_lines) if set(targets) - {by_age} else {}
+    if by_age in targets:
+        found[by_age] = reports.lowest_avg_friend_age(adjacency_lines, profile_lines, as_of)
     for name, path in targets.items():
-        write_results(jobs[name](), path, name, single_file=name in TOP_LISTS)
+        write_results(found[name], path, name, single_file=name in TOP_LISTS)
 
 
 def report_lines(spark: SparkSession, targets: dict[str, str]) -> DataFrame:

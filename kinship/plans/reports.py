@@ -68,7 +68,10 @@ def mutual_friend_details(adjacency_lines: DataFrame, profile_lines: DataFrame)
     edges = stage(adjacency.friend_edges(adjacency_lines))
     summary = graph.pair_summary(edges)
     friends = summary.filter("two_way").select(A, B, "deg_a", "deg_b")
-    shared = graph.shared_neighbours(friends, edges)
+    return _details(summary, graph.shared_neighbours(friends, edges), profile_lines)
+
+
+def _details(summary: DataFrame, shared: DataFrame, profile_lines: DataFrame) -> DataFrame:
     labelled = people.lookup_labels(shared, profiles.load_profiles(profile_lines), "mutual_id")
     grouped = labelled.groupBy(A, B).agg(
         F.array_sort(F.collect_list(F.struct("mutual_id", "label"))).alias("items")
@@ -81,6 +84,22 @@ def mutual_friend_details(adjacency_lines: DataFrame, profile_lines: DataFrame)
     )
 
 
+def shared_friend_reports(adjacency_lines: DataFrame, profile_lines: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The three reports on shared friends by name, from one search for the shared friends of all pairs."""
+    edges = stage(adjacency.friend_edges(adjacency_lines))
+    summary = stage(graph.pair_summary(edges))
+    friends = summary.filter("two_way").select(A, B, "deg_a", "deg_b")
+    lists = stage(graph.collect_ids(graph.shared_neighbours(friends, edges), "mutual_id", "mutual"))
+    text = id_list_text(F.col("mutual")).alias("mutual_friends")
+    counts = lists.select(A, B, F.size("mutual").cast("bigint").alias("mutual_count"))
+    best = F.broadcast(ranking.top_k(counts, "mutual_count", k, [A, B]))
+    return {
+        "mutual_friends": lists.select(A, B, text),
+        "top_mutual_pairs": lists.join(best, [A, B]).select(F.col("position").cast("int"), A, B, "mutual_count", text),
+        "mutual_friend_details": _details(summary, lists.select(A, B, F.explode("mutual").alias("mutual_id")), profile_lines),
+    }
+
+
 def avg_friend_age(adjacency_lines: DataFrame, profile_lines: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Per listing user: friends with an age counted and their truncated mean age."""
     listings = adjacency.loose_listings(adjacency_lines)

@@ -7,6 +7,7 @@ import os
 import pytest
 from tests.inputs import SMALL_ADJACENCY, SMALL_PROFILES, make_lines
 
+from kinship.operators import graph
 from kinship.plans import batch
 from kinship.sources import strict
 
@@ -46,6 +47,14 @@ def test_text_reports_equal_table_reports(spark, tmp_path, files):
         batch.run_text_reports(spark, *arguments, "2023-02-28")
 
 
+def test_shared_friends_are_searched_once(spark, tmp_path, monkeypatch):
+    searches, search = [], graph.shared_neighbours
+    monkeypatch.setattr(graph, "shared_neighbours", lambda *tables: searches.append(1) or search(*tables))
+    paths = _tables(spark, str(tmp_path), SMALL_ADJACENCY, SMALL_PROFILES)
+    batch.run_reports(spark, *paths, str(tmp_path / "out"))
+    assert len(searches) == 1
+
+
 def test_strict_run(spark, tmp_path):
     good = _tables(spark, str(tmp_path / "good"), SMALL_ADJACENCY, SMALL_PROFILES)
     rows = {r.report: (r.bad_lines, r.rows) for r in batch.run_strict_reports(spark, *good, str(tmp_path / "a")).collect()}
