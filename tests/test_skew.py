@@ -3,6 +3,7 @@ partitions are split and the results do not change."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from tests.inputs import make_lines
 from tests.test_graph_properties import brute, random_lines
 
@@ -81,3 +82,25 @@ def test_pending_pairs_of_a_hub_are_not_sorted_for_their_degrees(spark):
     scores = discovery.link_scores(edges)
     assert scores._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") >= 5
     assert [tuple(r)[:5] for r in scores.collect()] == [(1, 3, 1, 1, 1.0)]
+
+
+def test_lists_of_a_hub_are_not_sorted_to_find_shared_friends(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1), (2, 3)], "user_id long, friend_id long")
+    pairs = spark.createDataFrame([(1, 2, 2, 2), (1, 3, 2, 1)], "user_a long, user_b long, deg_a long, deg_b long")
+    shared = graph.shared_neighbours(pairs, edges)
+    assert "ShuffledHashJoin" in joins(shared)
+    assert sorted(map(tuple, shared.collect())) == [(1, 2, 3)]
+
+
+def test_a_large_row_group_is_spread(spark, tmp_path, monkeypatch):
+    spark.range(0, 1000, 1, 1).selectExpr("string(id) line").write.parquet(f"{tmp_path}/adjacency_lines.parquet")
+    monkeypatch.setattr(landing, "LEAST_LINES", 100)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64")
+    try:
+        lines = landing.read_adjacency_lines(spark, str(tmp_path))
+        each = lines.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sum(r["count"] for r in each) == 1000 and max(r["count"] for r in each) < 500
