@@ -26,7 +26,7 @@ def _around(edges: DataFrame, fresh: DataFrame) -> DataFrame:
     # The friendship itself is new: all friends that the two share are.
     new_pairs = graph.undirected(fresh.join(friends, ["user_id", "friend_id"], "left_semi")).distinct()
     ends = new_pairs.join(listed.toDF(A, "deg_a"), A).join(listed.toDF(B, "deg_b"), B)
-    whole = graph.shared_neighbours(ends, edges)
+    whole = graph.shared_listings(ends, edges)
 
     # A user's listing of x is new: x is shared with those friends of the user who list x too. Go
     # through the user's friends or through those who list x, whoever are fewer.

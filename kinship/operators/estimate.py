@@ -18,11 +18,11 @@ A, B = "user_a", "user_b"
 def approx_triangle_count(edges: DataFrame) -> DataFrame:
     """The number of two-way triangles, from the shared friends of each friendship.
 
-    The shared-friend search expands only the shorter of two friend lists, so
-    it is cheap enough to count every triangle, once for each of its sides.
+    The shared-friend search never goes through a hub's list, so it is cheap
+    enough to count every triangle, once for each of its sides.
     """
-    pairs, directed = graph.two_way_graph(edges)
-    rows = graph.shared_neighbours(pairs, directed)
+    pairs, _ = graph.two_way_graph(edges)
+    rows = graph.shared_neighbours(pairs)
     return rows.agg((F.count(F.lit(1)) / 3).cast("bigint").alias("triangles"))
 
 
@@ -54,6 +54,6 @@ def approx_median_friend_age(friend_age_rows: DataFrame, accuracy: int = 10_000)
 
 def approx_top_mutual_pairs(edges: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` friendships with the most shared friends, without their lists."""
-    counts = graph.mutual_counts(graph.shared_neighbours(graph.two_way_with_degrees(edges), edges))
+    counts = graph.mutual_counts(graph.shared_neighbours(graph.pair_summary(edges)))
     top = ranking.top_k(counts, "mutual_count", k, [A, B])
     return top.select(F.col("position").cast("int"), A, B, F.col("mutual_count").cast("bigint"))

@@ -80,12 +80,21 @@ def run_reports(
 
 
 @tidy
+def _write_text_reports(spark: SparkSession, friends_path: str, profiles_path: str, targets: dict[str, str], as_of: str) -> DataFrame:
+    """Write the reports that ``targets`` names over folders of text files; return ``report, path``."""
+    write_reports(read_lines(spark, friends_path), read_lines(spark, profiles_path), targets, as_of)
+    return spark.createDataFrame(list(targets.items()), "report string, path string")
+
+
 def run_text_reports(
     spark: SparkSession, friends_path: str, profiles_path: str, output_root: str, as_of: str = reports.AS_OF
 ) -> DataFrame:
-    """Write the four reports over folders of text files under ``output_root``; return ``report, line``."""
+    """Write the four reports over folders of text files under ``output_root``; return ``report, line``.
+
+    The lines are read from the new folders, and are not stored a second time.
+    """
     targets = new_folders(spark, output_root)
-    write_reports(read_lines(spark, friends_path), read_lines(spark, profiles_path), targets, as_of)
+    _write_text_reports(spark, friends_path, profiles_path, targets, as_of)
     return report_lines(spark, targets)
 
 

@@ -42,12 +42,12 @@ def top_mutual_pairs(adjacency_lines: DataFrame, k: int = 10) -> DataFrame:
     only (a semi-join on a frame of at most ``k`` rows) to list their ids.
     """
     edges = stage(adjacency.friend_edges(adjacency_lines))
-    friends = graph.two_way_with_degrees(edges)
-    counts = graph.mutual_counts(graph.shared_neighbours(friends, edges))
+    links = graph.pair_summary(edges)
+    counts = graph.mutual_counts(graph.shared_neighbours(links))
     best = ranking.top_k(counts, "mutual_count", k, [A, B])
     # Shared ids are listed again for the k winning pairs only.
-    winners = friends.join(F.broadcast(best.select(A, B)), [A, B], "left_semi")
-    ids = graph.collect_ids(graph.shared_neighbours(winners, edges), "mutual_id", "mutual")
+    winners = links.join(F.broadcast(best.select(A, B)), [A, B], "left_semi")
+    ids = graph.collect_ids(graph.shared_listings(winners, edges), "mutual_id", "mutual")
     return best.join(ids, [A, B]).select(
         F.col("position").cast("int"),
         A,
@@ -67,8 +67,7 @@ def mutual_friend_details(adjacency_lines: DataFrame, profile_lines: DataFrame)
     """
     edges = stage(adjacency.friend_edges(adjacency_lines))
     summary = graph.pair_summary(edges)
-    friends = summary.filter("two_way").select(A, B, "deg_a", "deg_b")
-    return _details(summary, graph.shared_neighbours(friends, edges), profile_lines)
+    return _details(summary, graph.shared_neighbours(summary), profile_lines)
 
 
 def _details(summary: DataFrame, shared: DataFrame, profile_lines: DataFrame) -> DataFrame:
@@ -88,8 +87,7 @@ def shared_friend_reports(adjacency_lines: DataFrame, profile_lines: DataFrame,
     """The three reports on shared friends by name, from one search for the shared friends of all pairs."""
     edges = stage(adjacency.friend_edges(adjacency_lines))
     summary = stage(graph.pair_summary(edges))
-    friends = summary.filter("two_way").select(A, B, "deg_a", "deg_b")
-    lists = stage(graph.collect_ids(graph.shared_neighbours(friends, edges), "mutual_id", "mutual"))
+    lists = stage(graph.collect_ids(graph.shared_neighbours(summary), "mutual_id", "mutual"))
     text = id_list_text(F.col("mutual")).alias("mutual_friends")
     counts = lists.select(A, B, F.size("mutual").cast("bigint").alias("mutual_count"))
     best = F.broadcast(ranking.top_k(counts, "mutual_count", k, [A, B]))

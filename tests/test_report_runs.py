@@ -34,7 +34,9 @@ def test_text_reports_equal_table_reports(spark, tmp_path, files):
     _text_files(str(tmp_path / "friends"), adjacency, files)
     _text_files(str(tmp_path / "people"), profiles, files)
     arguments = str(tmp_path / "friends"), str(tmp_path / "people"), str(tmp_path / "out")
-    lines = batch.run_text_reports(spark, *arguments, "2023-02-28").collect()
+    written = batch.run_text_reports(spark, *arguments, "2023-02-28")
+    assert all(str(tmp_path / "out") in path for path in written.inputFiles())
+    lines = written.collect()
     paths = _tables(spark, str(tmp_path), adjacency, profiles)
     counts = {r.report: r.rows for r in batch.run_reports(spark, *paths, str(tmp_path / "again"), "2023-02-28").collect()}
     again = batch.report_lines(spark, {name: str(tmp_path / "again" / name) for name in batch.REPORTS}).collect()

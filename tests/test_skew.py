@@ -87,7 +87,7 @@ def test_pending_pairs_of_a_hub_are_not_sorted_for_their_degrees(spark):
 def test_lists_of_a_hub_are_not_sorted_to_find_shared_friends(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1), (2, 3)], "user_id long, friend_id long")
     pairs = spark.createDataFrame([(1, 2, 2, 2), (1, 3, 2, 1)], "user_a long, user_b long, deg_a long, deg_b long")
-    shared = graph.shared_neighbours(pairs, edges)
+    shared = graph.shared_listings(pairs, edges)
     assert "ShuffledHashJoin" in joins(shared)
     assert sorted(map(tuple, shared.collect())) == [(1, 2, 3)]
 
@@ -104,3 +104,11 @@ def test_a_large_row_group_is_spread(spark, tmp_path, monkeypatch):
     finally:
         spark.conf.set(size, before)
     assert sum(r["count"] for r in each) == 1000 and max(r["count"] for r in each) < 500
+
+
+def test_shared_friends_of_a_whole_graph(spark):
+    # 9 is listed by everyone and lists 1 only; 3 does not list 2 back.
+    listed = {1: [2, 3, 9], 2: [1, 3, 9], 3: [1, 9], 9: [1]}
+    edges = spark.createDataFrame([(u, f) for u, friends in listed.items() for f in friends], "user_id long, friend_id long")
+    shared = graph.shared_neighbours(graph.pair_summary(edges))
+    assert sorted(map(tuple, shared.collect())) == [(1, 2, 3), (1, 2, 9), (1, 3, 9)]
