@@ -3,13 +3,15 @@ partitions are split and the results do not change."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from tests.inputs import make_lines
 from tests.test_graph_properties import brute, random_lines
 
 from kinship.operators import discovery, graph, people, social
 from kinship.plans import reports
-from kinship.sources import landing
+from kinship.session import SMALL_TASKS_CONF, small_tasks
+from kinship.sources import adjacency, landing
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -112,3 +114,25 @@ def test_shared_friends_of_a_whole_graph(spark):
     edges = spark.createDataFrame([(u, f) for u, friends in listed.items() for f in friends], "user_id long, friend_id long")
     shared = graph.shared_neighbours(graph.pair_summary(edges))
     assert sorted(map(tuple, shared.collect())) == [(1, 2, 3), (1, 2, 9), (1, 3, 9)]
+
+
+def test_the_task_that_parses_a_hub_line_does_not_hold_its_ids(spark):
+    edges = adjacency.friend_edges(make_lines(spark, ["1\t2,3,2,1", "1\t3", "2\t1"]))
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed last step first: nothing is grouped before the ids are dealt out.
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+    assert sorted(map(tuple, edges.collect())) == [(1, 2), (1, 3), (2, 1)]
+
+
+def test_small_tasks_read_little_each_and_settings_return(spark, tmp_path):
+    spark.range(0, 4_000_000, 1, 1).selectExpr("xxhash64(id) id").write.parquet(f"{tmp_path}/ids")
+    before = {key: spark.conf.get(key) for key in SMALL_TASKS_CONF}
+
+    def scan_tasks(session):
+        return session.read.parquet(f"{tmp_path}/ids").rdd.getNumPartitions(), {key: session.conf.get(key) for key in SMALL_TASKS_CONF}
+
+    tasks, settings = small_tasks(scan_tasks)(spark)
+    assert tasks >= 4 and settings == SMALL_TASKS_CONF
+    with pytest.raises(ZeroDivisionError):
+        small_tasks(lambda session: 1 / 0)(spark)
+    assert {key: spark.conf.get(key) for key in SMALL_TASKS_CONF} == before
